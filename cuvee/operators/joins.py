@@ -1,0 +1,21 @@
+"""Joins against small lookup tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table (rows) that is sent whole to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "left",
+                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to a lookup table, broadcasting it only when it is proven small.
+
+    The lookup's row count is measured first. Above the limit the join is left to
+    a shuffle join, where adaptive execution splits skewed partitions.
+    """
+    if small.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
