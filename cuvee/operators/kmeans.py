@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.functions.predicates import all_readings
-from cuvee.functions.vectors import nearest, widened
+from cuvee.functions.vectors import nearest, squared_distance_sql, widened
 
 Centres = tuple[tuple[float, ...], ...]
 
@@ -100,11 +100,18 @@ def start_model(centre_table: DataFrame, centre_set: str,
 
 
 @contextmanager
-def persisted(df: DataFrame) -> Iterator[DataFrame]:
+def persisted(df: DataFrame, spread: bool = True) -> Iterator[DataFrame]:
     """Keep ``df`` in memory (spilling to disk) while several passes read it.
 
+    With ``spread``, an input with fewer partitions than the cluster's default
+    parallelism is first spread evenly over that many, so iterative passes use
+    every core; a large input already has enough partitions and is left as is.
     Cached blocks lost with an executor are recomputed from lineage.
     """
+    if spread:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield df
@@ -139,43 +146,63 @@ class PassStats:
         return tuple(out)
 
 
-def _lloyd_pass(points: DataFrame, features: Sequence[str], runs: Sequence[Centres],
-                previous: Sequence[Centres | None] | None = None) -> list[PassStats]:
-    """Assign rows under each run's centres and aggregate per cluster, in one job."""
+def _pass_frame(points: DataFrame, features: Sequence[str], runs: Sequence[Centres],
+                previous: Sequence[Centres | None] | None = None) -> DataFrame:
+    """Per (run, cluster): rows, cost, changed and coordinate sums (see below).
+
+    Every row emits one (run, cluster, d2, changed) entry per run; the entries are
+    exploded and aggregated by (run, cluster), so the aggregate stays small (d + 3
+    sums) however many runs and clusters share the pass, and partial aggregation
+    shuffles at most the number of clusters per task.
+    """
     names = [f"x{i}" for i in range(len(features))]
-    base = points.select(*[x.alias(n) for x, n in zip(widened(features), names)])
-    xs = [F.col(n) for n in names]
-    proj: list[Column] = list(xs)
+    # Distances first, as plain columns; the choice of cluster reads each one
+    # twice, so Catalyst keeps this projection apart and the generated code of
+    # both steps stays small however many runs share the pass.
+    dist_cols, entries = [], []
+
+    def choice(tag: str, centres: Centres) -> tuple[str, str]:
+        ds = []
+        for c, centre in enumerate(centres):
+            dist_cols.append(f"{squared_distance_sql(names, centre)} AS {tag}_{c}")
+            ds.append(f"{tag}_{c}")
+        best = ds[0] if len(ds) == 1 else f"least({', '.join(ds)})"
+        cluster = "CASE " + " ".join(f"WHEN {d} = {best} THEN {c}" for c, d in enumerate(ds))
+        return cluster + " END", best
+
     for r, centres in enumerate(runs):
-        proj.append(nearest(xs, centres).alias(f"a{r}"))
+        cluster, d2 = choice(f"d{r}", centres)
         prev = previous[r] if previous else None
+        changed = "0"
         if prev is not None:
-            proj.append(nearest(xs, prev).getField("cluster").alias(f"p{r}"))
-    assigned = base.select(*proj)
-    aggs = []
-    for r, centres in enumerate(runs):
-        cl = F.col(f"a{r}.cluster")
-        d2 = F.col(f"a{r}.d2")
-        for c in range(len(centres)):
-            hit = cl == c
-            aggs.append(F.count_if(hit).alias(f"n_{r}_{c}"))
-            aggs.append(F.sum(F.when(hit, d2)).alias(f"e_{r}_{c}"))
-            for i, n in enumerate(names):
-                aggs.append(F.sum(F.when(hit, F.col(n))).alias(f"s_{r}_{c}_{i}"))
-        if previous and previous[r] is not None:
-            aggs.append(F.count_if(F.col(f"p{r}") != cl).alias(f"ch_{r}"))
-    row = assigned.agg(*aggs).collect()[0]
-    out = []
-    for r, centres in enumerate(runs):
-        k = len(centres)
-        rows = [int(row[f"n_{r}_{c}"]) for c in range(k)]
-        sums = [[float(row[f"s_{r}_{c}_{i}"] or 0.0) for i in range(len(names))]
-                for c in range(k)]
-        cost = [float(row[f"e_{r}_{c}"] or 0.0) for c in range(k)]
-        changed = None
-        if previous and previous[r] is not None:
-            changed = int(row[f"ch_{r}"])
-        out.append(PassStats(rows, sums, cost, changed))
+            before, _ = choice(f"p{r}", prev)
+            changed = f"CAST(({before}) <> ({cluster}) AS INT)"
+        entries.append(f"named_struct('run', {r}, 'cluster', {cluster}, 'd2', {d2}, "
+                       f"'changed', {changed})")
+    base = points.select(*[x.alias(n) for x, n in zip(widened(features), names)])
+    dists = base.selectExpr(*names, *dist_cols)
+    assigned = dists.selectExpr(*names, f"explode(array({', '.join(entries)})) AS e")
+    return (assigned.groupBy(F.col("e.run").alias("run"), F.col("e.cluster").alias("cluster"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("e.d2").alias("cost"),
+                 F.sum("e.changed").alias("changed"),
+                 *[F.sum(n).alias(f"s{i}") for i, n in enumerate(names)]))
+
+
+def _lloyd_pass(points: DataFrame, features: Sequence[str], runs: Sequence[Centres],
+                previous: Sequence[Centres | None] | None = None) -> list[PassStats]:
+    """Assign rows under each run's centres and aggregate per cluster, in one job."""
+    names = features
+    stats = _pass_frame(points, features, runs, previous).collect()
+    out = [PassStats([0] * len(c), [[0.0] * len(names) for _ in c], [0.0] * len(c),
+                     0 if previous and previous[r] is not None else None)
+           for r, c in enumerate(runs)]
+    for row in stats:
+        st, c = out[row["run"]], row["cluster"]
+        st.rows[c] = int(row["n"])
+        st.cost[c] = float(row["cost"])
+        st.sums[c] = [float(row[f"s{i}"]) for i in range(len(names))]
+        if st.changed is not None:
+            st.changed += int(row["changed"])
     return out
 
 

@@ -333,3 +333,27 @@ SELECT sample_id,
        CASE WHEN ok THEN sqrt(CASE WHEN cluster = 0 THEN d0 ELSE d1 END) END AS distance
 FROM near
 """
+
+
+def _scaled_source() -> tuple[str, str]:
+    from cuvee.plans.features import _RANGES
+
+    cols = ", ".join(
+        f"CASE WHEN (SELECT r FROM rng WHERE feature = '{f}') = 0 THEN 0.0 "
+        f"ELSE CAST({f} AS DOUBLE) / (SELECT r FROM rng WHERE feature = '{f}') END AS {f}"
+        for f in S.SELECTED)
+    raw = ", ".join(f"CAST({f} AS DOUBLE) AS raw_{f}" for f in S.SELECTED)
+    return _RANGES, (f"(SELECT sample_id, loaded_at, quality, {raw}, {cols} FROM wine_samples "
+                     f"WHERE {Q.usable_sql(S.SELECTED)})")
+
+
+_RNG, _SCALED_SRC = _scaled_source()
+_SCALED = Q.fixed_start_ctes(S.SELECTED, "scaled7_k2", 2, source=_SCALED_SRC, pre=[_RNG])
+
+KMEANS_SCALED_FIXED_START_SQL = _SCALED + f""",
+cl AS ({Q.clusters_values_sql(2, _D, "cw5")})
+SELECT cl.cluster, cl.centre, CAST(count(f.rid) AS BIGINT) AS rows,
+       coalesce(sum(f.d2), 0.0) AS cost
+FROM cl LEFT JOIN fin f ON f.cluster = cl.cluster
+GROUP BY cl.cluster, cl.centre
+"""

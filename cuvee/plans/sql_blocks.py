@@ -77,13 +77,14 @@ def update_cte(k: int, d: int, centres: str, assigned: str, name: str,
 def fixed_start_ctes(features: Sequence[str], centre_set: str, k: int, updates: int = 5,
                      keep: Sequence[str] = ("sample_id", "loaded_at", "quality"),
                      source: str = "wine_samples", where: str | None = None,
-                     group: str = "0") -> str:
+                     group: str = "0", pre: Sequence[str] = ()) -> str:
     """CTEs ``pts``, ``cw{updates}`` (final centres) and ``fin`` (final assignment).
 
     With ``group`` (an SQL expression) a separate k-means runs within each group.
+    ``pre`` are CTEs placed first, which ``source`` may read.
     """
     d = len(features)
-    ctes = [points_cte(features, keep, source, where, group=group),
+    ctes = list(pre) + [points_cte(features, keep, source, where, group=group),
             start_row_cte(centre_set, features, k)]
     for t in range(updates):
         ctes.append(assign_cte(k, d, f"cw{t}", f"a{t}"))

@@ -55,3 +55,14 @@ INCOMING_TABLE = "incoming_samples"
 LINES_TABLE = "sample_lines"
 CENTRES_TABLE = "start_centres"
 STYLES_TABLE = "cluster_styles"
+
+# Declared schema of the graded sample table; the analyses read with it instead
+# of trusting whatever schema the files carry.
+SAMPLE_SCHEMA = (
+    "sample_id bigint, winery_code string, wine_type string, "
+    + ", ".join(f"{m} float" for m in MEASUREMENTS)
+    + ", quality float, measured_at timestamp, loaded_at timestamp, lab_note string"
+)
+
+# Declared schema of a raw lab export row: the eleven measurements and the grade.
+EXPORT_SCHEMA = ", ".join(f"`{c}` float" for c in EXPORT_VALUES)

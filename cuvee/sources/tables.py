@@ -38,3 +38,23 @@ def start_centres(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_styles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, S.STYLES_TABLE)
+
+
+def read_samples(spark: SparkSession, path: str) -> DataFrame:
+    """A graded sample table read with the declared schema."""
+    return spark.read.schema(S.SAMPLE_SCHEMA).parquet(path)
+
+
+def read_lab_csv(spark: SparkSession, path: str, check_header: bool = False) -> DataFrame:
+    """Read ``;``-delimited lab export files with the declared twelve-float schema.
+
+    Fields bind by position and parse permissively (a bad field becomes null,
+    extra fields are dropped). With ``check_header`` Spark compares each file's
+    header with the declared names and fails on a mismatch, so reordered columns
+    cannot load silently.
+    """
+    schema = ", ".join(f"`{n}` float" for n in S.LAB_HEADER_NAMES)
+    return (spark.read.schema(schema)
+            .option("header", "true").option("sep", ";").option("mode", "PERMISSIVE")
+            .option("enforceSchema", "false" if check_header else "true")
+            .csv(path))
