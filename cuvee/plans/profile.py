@@ -18,7 +18,8 @@ from cuvee.plans import sql_blocks as Q
 from cuvee.plans.common import usable
 from cuvee.sources import tables
 
-ROWS = F.count(F.lit(1)).alias("rows")
+def _rows():
+    return F.count(F.lit(1)).alias("rows")
 
 
 def grade_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +29,7 @@ def grade_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def grade_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sample rows per grade value."""
-    return tables.wine_samples(spark, folder).groupBy(S.GRADE).agg(ROWS)
+    return tables.wine_samples(spark, folder).groupBy(S.GRADE).agg(_rows())
 
 
 def grade_cardinality(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +100,7 @@ def grade_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean selected measurements per grade value (graded, usable rows)."""
     rows = usable(tables.wine_samples(spark, folder)).where(is_reading(S.GRADE))
     return rows.groupBy(S.GRADE).agg(
-        ROWS, F.array(*[F.avg(F.col(c).cast("double")) for c in S.SELECTED]).alias("means"))
+        _rows(), F.array(*[F.avg(F.col(c).cast("double")) for c in S.SELECTED]).alias("means"))
 
 
 # ---------------------------------------------------------------------------

@@ -44,17 +44,25 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Deduplicated data lines with their file's header (null when it is missing)."""
+def with_headers(lines: DataFrame) -> DataFrame:
+    """Deduplicated non-header lines with their file's header (null when missing)."""
     unique = distinct_lines(lines)
-    headers = file_headers(unique)
     body = unique.where(F.col("line_no") != 1)
-    joined = lookup_join(body, headers, "file_name", "left")
+    return lookup_join(body, file_headers(unique), "file_name", "left")
+
+
+def drop_non_data(joined: DataFrame) -> DataFrame:
+    """Drop blank lines and copies of the file's header from lines with ``header``."""
     blank = strip_space(F.col("line")) == ""
     repeat = F.col("header").isNotNull() & (F.col("line") == F.col("header"))
     return joined.where(~blank & ~repeat)
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Deduplicated data lines with their file's header (null when it is missing)."""
+    return drop_non_data(with_headers(lines))
+
+
 def with_fields(df: DataFrame) -> DataFrame:
     """Add ``fields`` (trimmed, split at every ';'), ``n_fields`` and ``n_bad``."""
     fields = F.transform(F.split(F.col("line"), ";", -1), strip_space)
@@ -109,7 +117,12 @@ def load(lines: DataFrame, check_header: bool = False) -> tuple[DataFrame, DataF
     'bad_value', and the number of bad fields. With ``check_header`` a file whose
     line 1 is not the declared header is rejected whole, reason 'header'.
     """
-    parsed = with_fields(data_lines(lines))
+    return split_loaded(with_headers(lines), check_header)
+
+
+def split_loaded(joined: DataFrame, check_header: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``load`` for lines already joined to their file's ``header``."""
+    parsed = with_fields(drop_non_data(joined))
     ok = (F.col("n_fields") == len(S.EXPORT_VALUES)) & (F.col("n_bad") == 0)
     reason = F.when(F.col("n_fields") != len(S.EXPORT_VALUES), "field_count").otherwise("bad_value")
     if check_header:

@@ -25,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def complete_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
     """Numbers of the snapshots in ``table_dir`` that finished writing."""
     fs, p = _fs(spark, table_dir)
