@@ -18,6 +18,7 @@ from cuvee.plans import sql_blocks as Q
 from cuvee.plans.common import usable
 from cuvee.sources import tables
 
+
 def _rows():
     return F.count(F.lit(1)).alias("rows")
 
