@@ -10,14 +10,16 @@ every task before anything is shuffled.
 The centre table is broadcast only when its row count is under a limit. Beyond
 it the join is a shuffle join on (group, salt): every row gets one of ``salts``
 salt values and the centre table is replicated once per salt, so a hot group is
-spread over many tasks. The centre table is checkpointed after each update, which
-keeps the plan from growing with the number of updates.
+spread over many tasks. Each update's centre table is persisted (and the previous
+one released); every ``checkpoint_every`` updates it is checkpointed to the shared
+folder, which keeps the plan from growing with the number of updates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def _cluster_stats(assigned: DataFrame, group: str, d: int) -> DataFrame:
 def fit_fixed_start_by_group(df: DataFrame, group: Column | str, start: KMeansModel,
                              updates: int = 5, group_name: str = "grp",
                              broadcast_limit: int = BROADCAST_GROUP_LIMIT,
-                             salts: int = SALTS) -> DataFrame:
+                             salts: int = SALTS, checkpoint_every: int = 10) -> DataFrame:
     """Per group: ``updates`` Lloyd updates from ``start``, then a final assignment.
 
     ``df`` holds usable rows (features all numbers); rows whose group is null are
@@ -78,8 +80,8 @@ def fit_fixed_start_by_group(df: DataFrame, group: Column | str, start: KMeansMo
     with persisted(points_df) as points:
         groups = points.select(group_name).distinct()
         n_groups = groups.count()
-        centres = groups.select(group_name, init.alias("centres")).checkpoint()
-        for _ in range(updates):
+        centres = _keep(groups.select(group_name, init.alias("centres")), None, False)
+        for step in range(1, updates + 1):
             stats = _cluster_stats(
                 _assigned(points, centres, group_name, n_groups, broadcast_limit, salts),
                 group_name, d)
@@ -88,16 +90,25 @@ def fit_fixed_start_by_group(df: DataFrame, group: Column | str, start: KMeansMo
                      .groupBy(group_name)
                      .agg(F.map_from_entries(F.collect_list(F.struct("cluster", "mean")))
                           .alias("m")))
-            centres = (centres.join(means, group_name, "left")
-                       .select(group_name, F.transform(
-                           "centres", lambda c, i: F.coalesce(F.col("m")[i], c)).alias("centres"))
-                       .checkpoint())
+            moved = (centres.join(means, group_name, "left")
+                     .select(group_name, F.transform(
+                         "centres", lambda c, i: F.coalesce(F.col("m")[i], c)).alias("centres")))
+            centres = _keep(moved, centres, step % checkpoint_every == 0)
         final = _cluster_stats(
             _assigned(points, centres, group_name, n_groups, broadcast_limit, salts),
             group_name, d).select(group_name, "cluster", "rows", "cost")
         every = centres.select(group_name, F.posexplode("centres").alias("cluster", "centre"))
-        return (every.join(final, [group_name, "cluster"], "left")
-                .select(group_name, F.col("cluster").cast("int"), "centre",
-                        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                        F.coalesce("cost", F.lit(0.0)).alias("cost"))
-                .checkpoint())
+        result = (every.join(final, [group_name, "cluster"], "left")
+                  .select(group_name, F.col("cluster").cast("int"), "centre",
+                          F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+                          F.coalesce("cost", F.lit(0.0)).alias("cost")))
+        return _keep(result, centres, False)
+
+
+def _keep(df: DataFrame, previous: DataFrame | None, checkpoint: bool) -> DataFrame:
+    """Materialise a small per-group table, releasing the one it replaces."""
+    kept = df.checkpoint() if checkpoint else df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    if previous is not None:
+        previous.unpersist()
+    return kept

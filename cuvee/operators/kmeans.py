@@ -75,13 +75,13 @@ class KMeansModel:
                    max_rows: int = 100_000) -> KMeansModel:
         """Read centres from a long table ``(cluster, feature, value)``.
 
-        The table is model-sized; its row count is checked before collecting.
+        The table is model-sized; at most ``max_rows`` rows are ever collected.
         """
-        n = table.count()
-        if n > max_rows:
-            raise ValueError(f"centre table has {n} rows, more than {max_rows}")
+        rows = table.select("cluster", "feature", "value").limit(max_rows + 1).collect()
+        if len(rows) > max_rows:
+            raise ValueError(f"centre table has more than {max_rows} rows")
         coords: dict[int, dict[str, float]] = {}
-        for r in table.select("cluster", "feature", "value").collect():
+        for r in rows:
             coords.setdefault(int(r["cluster"]), {})[r["feature"]] = float(r["value"])
         if sorted(coords) != list(range(len(coords))):
             raise ValueError(f"cluster ids must be 0..k-1, got {sorted(coords)}")
@@ -224,11 +224,14 @@ class FitResult:
             data, "cluster int, centre array<double>, rows bigint, cost double")
 
 
-def fit_fixed_start(points: DataFrame, start: KMeansModel, updates: int = 5) -> FitResult:
+def fit_fixed_start(points: DataFrame, start: KMeansModel, updates: int = 5,
+                    final_stats: bool = True) -> FitResult:
     """``updates`` Lloyd updates from ``start``, then one more assignment.
 
-    The returned rows and cost describe the assignment to the final centres.
-    ``points`` should be persisted by the caller when it is expensive to scan.
+    The returned rows and cost describe the assignment to the final centres; a
+    caller that needs only the centres passes ``final_stats=False`` and saves that
+    pass (rows and cost are then empty). ``points`` should be persisted by the
+    caller when it is expensive to scan.
     """
     features = start.features
     centres = start.centres
@@ -237,6 +240,8 @@ def fit_fixed_start(points: DataFrame, start: KMeansModel, updates: int = 5) ->
         stats = _lloyd_pass(points, features, [centres])[0]
         centres = stats.means(centres)
         history.append(centres)
+    if not final_stats:
+        return FitResult(KMeansModel(features, centres), [], [], updates, history)
     final = _lloyd_pass(points, features, [centres])[0]
     return FitResult(KMeansModel(features, centres), final.rows, final.cost, updates, history)
 

@@ -60,7 +60,7 @@ def curated_threshold_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_fixed_start(spark: SparkSession, folder: str) -> DataFrame:
     """Final centres, sizes and cost of the fixed-start two-cluster k-means."""
-    return fixed_start_fit(spark, folder).summary(spark)
+    return fixed_start_fit(spark, folder, final_stats=True).summary(spark)
 
 
 def kmeans_fixed_start_assign(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +73,8 @@ def kmeans_fixed_start_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_all_features_fixed_start(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed-start two-cluster k-means over all eleven raw measurements."""
-    return fixed_start_fit(spark, folder, centre_set="raw11_k2",
-                           features=S.MEASUREMENTS).summary(spark)
+    return fixed_start_fit(spark, folder, centre_set="raw11_k2", features=S.MEASUREMENTS,
+                           final_stats=True).summary(spark)
 
 
 def kmeans_scaled_fixed_start(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,13 +22,15 @@ def usable(df: DataFrame, features: Sequence[str] = S.SELECTED) -> DataFrame:
 
 def fixed_start_fit(spark: SparkSession, folder: str, samples: DataFrame | None = None,
                     centre_set: str = RAW7_K2, features: Sequence[str] = S.SELECTED,
-                    updates: int = 5) -> FitResult:
+                    updates: int = 5, final_stats: bool = False) -> FitResult:
     """Repeatable k-means over the usable rows, from a named starting set.
 
     Only the feature columns of usable rows are cached while the updates run.
+    With ``final_stats`` the sizes and costs of the final assignment are computed
+    too (one more pass).
     """
     if samples is None:
         samples = tables.wine_samples(spark, folder)
     start = start_model(tables.start_centres(spark, folder), centre_set, features)
     with persisted(usable(samples, features).select(*features)) as points:
-        return fit_fixed_start(points, start, updates)
+        return fit_fixed_start(points, start, updates, final_stats)
