@@ -8,7 +8,7 @@ repeated rows count each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuvee import schema as S
@@ -357,3 +357,82 @@ SELECT cl.cluster, cl.centre, CAST(count(f.rid) AS BIGINT) AS rows,
 FROM cl LEFT JOIN fin f ON f.cluster = cl.cluster
 GROUP BY cl.cluster, cl.centre
 """
+
+
+# ---------------------------------------------------------------------------
+# Further checks of the clustering
+
+
+def cluster_grade_purity(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each cluster matches one grade: modal grade, purity, entropy.
+
+    Over usable rows with a grade, per fixed-start cluster: graded_rows, the most
+    common grade (the lowest one on a tie), purity (its share of the cluster) and
+    the entropy of the cluster's grade distribution in bits. Two aggregations,
+    both partially aggregated, so a dominant grade or cluster costs nothing extra.
+    """
+    clustered, _ = _clustered(spark, folder, keep=(S.GRADE,))
+    cells = (clustered.where(is_reading(S.GRADE))
+             .groupBy("cluster", S.GRADE).agg(F.count(F.lit(1)).alias("n")))
+    total = F.sum("n").over(Window.partitionBy("cluster"))
+    shares = cells.withColumn("total", total).withColumn("p", F.col("n") / F.col("total"))
+    best = F.max(F.struct(F.col("n"), (-F.col(S.GRADE)).alias("neg")))
+    return (shares.groupBy("cluster")
+            .agg(F.first("total").alias("graded_rows"),
+                 (-best.getField("neg")).cast("float").alias("modal_grade"),
+                 (best.getField("n") / F.first("total")).alias("purity"),
+                 (-F.sum(F.col("p") * F.log2("p"))).alias("entropy")))
+
+
+def incoming_cluster_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Do new samples fall into the clusters as the graded ones do?
+
+    Shares of each fixed-start cluster among usable graded rows and among distinct
+    usable incoming samples, and the shift between them.
+    """
+    samples = tables.wine_samples(spark, folder)
+    model = fixed_start_fit(spark, folder, samples).model
+    graded = model.assign(usable(samples).select(*S.SELECTED))
+    incoming = model.assign(usable(tables.incoming_samples(spark, folder)
+                                   .dropDuplicates(["sample_id"])).select(*S.SELECTED))
+
+    def shares(df: DataFrame, name: str) -> DataFrame:
+        counts = df.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
+        return counts.select("cluster", (F.col("n") / F.sum("n").over(Window.partitionBy()))
+                             .alias(name))
+
+    clusters = model.centres_frame(spark).select("cluster")
+    return (clusters.join(shares(graded, "graded_share"), "cluster", "left")
+            .join(shares(incoming, "incoming_share"), "cluster", "left")
+            .select("cluster", F.coalesce("graded_share", F.lit(0.0)).alias("graded_share"),
+                    F.coalesce("incoming_share", F.lit(0.0)).alias("incoming_share"))
+            .withColumn("shift", F.col("incoming_share") - F.col("graded_share")))
+
+
+CLUSTER_GRADE_PURITY_SQL = _FIXED + """,
+cells AS (SELECT f.cluster, p.quality, count(*) AS n FROM fin f JOIN pts p USING (rid)
+          WHERE p.quality IS NOT NULL AND NOT isnan(p.quality) GROUP BY 1, 2),
+tot AS (SELECT cluster, sum(n) AS total FROM cells GROUP BY cluster),
+modal AS (SELECT cluster, quality AS modal_grade, n FROM cells
+          QUALIFY row_number() OVER (PARTITION BY cluster ORDER BY n DESC, quality) = 1)
+SELECT c.cluster, CAST(t.total AS BIGINT) AS graded_rows, m.modal_grade,
+       m.n / t.total AS purity, -sum((c.n / t.total) * log2(c.n / t.total)) AS entropy
+FROM cells c JOIN tot t USING (cluster) JOIN modal m USING (cluster)
+GROUP BY c.cluster, t.total, m.modal_grade, m.n
+"""
+
+INCOMING_CLUSTER_SHIFT_SQL = _FIXED + f""",
+inc AS (SELECT DISTINCT ON (sample_id) sample_id,
+               {", ".join(f"CAST({c} AS DOUBLE) AS x{i}" for i, c in enumerate(S.SELECTED))}
+        FROM incoming_samples WHERE {Q.usable_sql(S.SELECTED)}),
+dist AS (SELECT {", ".join(f"({' + '.join(f'(p.x{i} - w.c{c}_x{i}) * (p.x{i} - w.c{c}_x{i})' for i in range(_D))}) AS d{c}" for c in range(2))}
+         FROM inc p, cw5 w),
+ic AS (SELECT {Q.nearest_case_sql(2)} AS cluster FROM dist),
+gs AS (SELECT cluster, count(*) / sum(count(*)) OVER () AS graded_share FROM fin GROUP BY cluster),
+iss AS (SELECT cluster, count(*) / sum(count(*)) OVER () AS incoming_share FROM ic GROUP BY cluster),
+cl AS (SELECT 0 AS cluster UNION ALL SELECT 1)
+SELECT cl.cluster, coalesce(gs.graded_share, 0.0) AS graded_share,
+       coalesce(iss.incoming_share, 0.0) AS incoming_share,
+       coalesce(iss.incoming_share, 0.0) - coalesce(gs.graded_share, 0.0) AS shift
+FROM cl LEFT JOIN gs USING (cluster) LEFT JOIN iss USING (cluster)
+"""
