@@ -31,17 +31,29 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
 def version_audit(df: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
     """Keys loaded more than once: loads, distinct versions, first/last, changed.
 
-    ``changed`` is true when the rows of a key differ in any of ``values``; null
-    equals null and NaN equals NaN (struct min and max compare them so).
+    ``changed`` is true when the rows of a key differ in any of the numeric
+    ``values``; null equals null and NaN equals NaN. A column is unchanged when it
+    is null in every row, NaN in every row, or a number in every row with equal
+    minimum and maximum. All aggregates have fixed-width buffers, so the audit
+    plans as hash aggregation with map-side partial results.
     """
-    st = F.struct(*[F.col(c) for c in values])
-    return (df.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("loads"),
-                 F.count_distinct(order).alias("versions"),
-                 F.min(order).alias(f"first_{order}"),
-                 F.max(order).alias(f"last_{order}"),
-                 (~F.min(st).eqNullSafe(F.max(st))).alias("changed"))
-            .where(F.col("loads") > 1))
+    aggs = [F.count(F.lit(1)).alias("loads"), F.count_distinct(order).alias("versions"),
+            F.min(order).alias(f"first_{order}"), F.max(order).alias(f"last_{order}")]
+    for i, c in enumerate(values):
+        x = F.col(c)
+        number = F.when(x.isNotNull() & ~F.isnan(x), x)
+        aggs += [F.count_if(x.isNull()).alias(f"_nu{i}"), F.count_if(F.isnan(x)).alias(f"_na{i}"),
+                 F.min(number).alias(f"_lo{i}"), F.max(number).alias(f"_hi{i}")]
+    grouped = df.groupBy(key).agg(*aggs).where(F.col("loads") > 1)
+    same = F.lit(True)
+    for i in range(len(values)):
+        loads = F.col("loads")
+        uniform = ((F.col(f"_nu{i}") == loads) | (F.col(f"_na{i}") == loads)
+                   | ((F.col(f"_nu{i}") == 0) & (F.col(f"_na{i}") == 0)
+                      & (F.col(f"_lo{i}") == F.col(f"_hi{i}"))))
+        same = same & uniform
+    return grouped.select(key, "loads", "versions", f"first_{order}", f"last_{order}",
+                          (~same).alias("changed"))
 
 
 def split_valid(df: DataFrame, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -35,8 +35,13 @@ def strip_space(c: Column) -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); a re-delivered file's copies count once."""
-    return lines.dropDuplicates(KEY)
+    """One row per (file_name, line_no); a re-delivered file's copies count once.
+
+    Lines with the same (file_name, line_no) are copies of each other, so a plain
+    ``distinct`` over the line columns keeps exactly one of each. It plans as a
+    hash aggregate that drops copies inside each task before the shuffle.
+    """
+    return lines.select(*KEY, "line").distinct()
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
