@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -82,6 +82,12 @@ def _latest_snapshot(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return current if current is not None else spark.createDataFrame([], schema)
 
 
+def utc_day(ts: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / micros_per_day).cast("int"))
+
+
 # ---------------------------------------------------------------------------
 # Grade counts
 
@@ -170,7 +176,7 @@ def cluster_share_by_day(spark: SparkSession, source: str, model: KMeansModel,
     incoming = read_stream(spark, source, INCOMING_SCHEMA, max_files_per_trigger)
     scored = _scored(incoming.dropDuplicates(["sample_id"]), model)
     counts = (scored.where(F.col("cluster").isNotNull())
-              .groupBy(F.to_date("measured_at").alias("day"), "cluster")
+              .groupBy(utc_day("measured_at").alias("day"), "cluster")
               .agg(F.count(F.lit(1)).alias("samples")))
     run_until_caught_up(counts.writeStream.outputMode("complete")
                         .foreachBatch(_batch_snapshot(paths.out)), paths.checkpoint)

@@ -176,3 +176,15 @@ def test_grouped_kmeans_matches_single_fit(spark):
                 assert got[c]["centre"] == pytest.approx(single.model.centres[c])
                 assert got[c]["rows"] == single.rows[c]
                 assert got[c]["cost"] == pytest.approx(single.cost[c])
+
+
+def test_vector_assembly_and_elements(spark):
+    from cuvee.operators.assembly import assemble_vector, vector_elements
+
+    df = spark.createDataFrame([(0.27, 1.0), (None, 2.0), (3.0, float("nan")), (0.0, 0.0)],
+                               "x float, y double")
+    with pytest.raises(Exception):
+        assemble_vector(df, ["x", "y"]).collect()
+    kept = assemble_vector(df, ["x", "y"], on_invalid="skip")
+    rows = kept.select(*vector_elements("features", 2)).collect()
+    assert [tuple(r) for r in rows] == [(0.27000001072883606, 1.0), (0.0, 0.0)]
