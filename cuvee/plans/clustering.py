@@ -436,3 +436,55 @@ SELECT cl.cluster, coalesce(gs.graded_share, 0.0) AS graded_share,
        coalesce(iss.incoming_share, 0.0) - coalesce(gs.graded_share, 0.0) AS shift
 FROM cl LEFT JOIN gs USING (cluster) LEFT JOIN iss USING (cluster)
 """
+
+
+def cluster_grade_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance-corrected agreement of the clusters with the two-way grade band.
+
+    Adjusted Rand index between the fixed-start cluster and the band (grade <= 5
+    or above) over usable rows with a grade: 1 for identical partitions, about 0
+    for independent ones. Computed from the cluster-by-band contingency table,
+    which has at most k x 2 cells.
+    """
+    from cuvee.functions.banding import grade_band
+
+    clustered, _ = _clustered(spark, folder, keep=(S.GRADE,))
+    cells = (clustered.where(is_reading(S.GRADE))
+             .groupBy("cluster", grade_band(S.GRADE, 2).alias("band"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    counts = [(r["cluster"], r["band"], int(r["n"])) for r in cells.collect()]
+    return spark.createDataFrame([adjusted_rand(counts)], "rows bigint, ari double")
+
+
+def adjusted_rand(cells: list[tuple[int, int, int]]) -> tuple[int, float | None]:
+    """(rows, adjusted Rand index) from contingency cells (a, b, count)."""
+    def pairs(x: int) -> float:
+        return x * (x - 1) / 2
+
+    n = sum(c for _, _, c in cells)
+    rows_a: dict[int, int] = {}
+    rows_b: dict[int, int] = {}
+    for a, b, c in cells:
+        rows_a[a] = rows_a.get(a, 0) + c
+        rows_b[b] = rows_b.get(b, 0) + c
+    index = sum(pairs(c) for _, _, c in cells)
+    sa, sb = sum(map(pairs, rows_a.values())), sum(map(pairs, rows_b.values()))
+    if n < 2:
+        return n, None
+    expected = sa * sb / pairs(n)
+    top = (sa + sb) / 2
+    return n, (1.0 if top == expected else (index - expected) / (top - expected))
+
+
+CLUSTER_GRADE_AGREEMENT_SQL = _FIXED + """,
+cells AS (SELECT f.cluster, CASE WHEN p.quality <= 5 THEN 0 ELSE 1 END AS band, count(*) AS n
+          FROM fin f JOIN pts p USING (rid)
+          WHERE p.quality IS NOT NULL AND NOT isnan(p.quality) GROUP BY 1, 2),
+s AS (SELECT sum(n) AS total, sum(n * (n - 1) / 2) AS idx FROM cells),
+ra AS (SELECT sum(a * (a - 1) / 2) AS sa FROM (SELECT sum(n) AS a FROM cells GROUP BY cluster)),
+rb AS (SELECT sum(b * (b - 1) / 2) AS sb FROM (SELECT sum(n) AS b FROM cells GROUP BY band))
+SELECT CAST(total AS BIGINT) AS rows,
+       (idx - sa * sb / (total * (total - 1) / 2))
+       / ((sa + sb) / 2 - sa * sb / (total * (total - 1) / 2)) AS ari
+FROM s, ra, rb
+"""

@@ -188,3 +188,10 @@ def test_vector_assembly_and_elements(spark):
     kept = assemble_vector(df, ["x", "y"], on_invalid="skip")
     rows = kept.select(*vector_elements("features", 2)).collect()
     assert [tuple(r) for r in rows] == [(0.27000001072883606, 1.0), (0.0, 0.0)]
+
+
+def test_adjusted_rand_index():
+    from cuvee.plans.clustering import adjusted_rand
+
+    assert adjusted_rand([(0, 0, 2), (1, 1, 2)]) == (4, 1.0)
+    assert adjusted_rand([(0, 0, 1), (0, 1, 1), (1, 0, 1), (1, 1, 1)])[1] == pytest.approx(-0.5)

@@ -50,6 +50,7 @@ CASES = [
     (clustering.score_incoming_samples, clustering.SCORE_INCOMING_SAMPLES_SQL),
     (clustering.cluster_grade_purity, clustering.CLUSTER_GRADE_PURITY_SQL),
     (clustering.incoming_cluster_shift, clustering.INCOMING_CLUSTER_SHIFT_SQL),
+    (clustering.cluster_grade_agreement, clustering.CLUSTER_GRADE_AGREEMENT_SQL),
     (groups.kmeans_per_wine_type, groups.KMEANS_PER_WINE_TYPE_SQL),
     (groups.kmeans_per_winery, groups.KMEANS_PER_WINERY_SQL),
     (streams.stream_grade_counts, streams.STREAM_GRADE_COUNTS_SQL),
