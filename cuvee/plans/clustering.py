@@ -187,8 +187,7 @@ def score_incoming_samples(spark: SparkSession, folder: str) -> DataFrame:
     kept; samples with a missing or NaN measurement get null cluster and distance.
     """
     fit = fixed_start_fit(spark, folder)
-    incoming = tables.incoming_samples(spark, folder).select("sample_id", *S.SELECTED)
-    return score_rows(fit.model, incoming.dropDuplicates(["sample_id"]))
+    return score_rows(fit.model, tables.distinct_incoming(spark, folder, S.SELECTED))
 
 
 def score_rows(model: KMeansModel, rows: DataFrame) -> DataFrame:
@@ -393,8 +392,8 @@ def incoming_cluster_shift(spark: SparkSession, folder: str) -> DataFrame:
     samples = tables.wine_samples(spark, folder)
     model = fixed_start_fit(spark, folder, samples).model
     graded = model.assign(usable(samples).select(*S.SELECTED))
-    incoming = model.assign(usable(tables.incoming_samples(spark, folder)
-                                   .dropDuplicates(["sample_id"])).select(*S.SELECTED))
+    incoming = model.assign(usable(tables.distinct_incoming(spark, folder, S.SELECTED))
+                            .select(*S.SELECTED))
 
     def shares(df: DataFrame, name: str) -> DataFrame:
         counts = df.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))

@@ -86,7 +86,7 @@ def scaler_apply_incoming(spark: SparkSession, folder: str) -> DataFrame:
     """
     stats = selected_robust_stats(spark, folder, exact=True)
     stats.to_table(spark).write.parquet(new_run_dir(spark, "scaler_ranges"))
-    incoming = tables.incoming_samples(spark, folder).dropDuplicates(["sample_id"])
+    incoming = tables.distinct_incoming(spark, folder, S.SELECTED)
     return incoming.select(
         "sample_id",
         F.when(all_readings(S.SELECTED), F.array(*stats.scaled())).alias("scaled"))

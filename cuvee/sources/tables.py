@@ -40,6 +40,15 @@ def cluster_styles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, S.STYLES_TABLE)
 
 
+def distinct_incoming(spark: SparkSession, folder: str, cols: tuple[str, ...]) -> DataFrame:
+    """One row per incoming sample: repeated deliveries are identical copies.
+
+    ``distinct`` over the needed columns keeps one copy of each and plans as a hash
+    aggregate that drops copies inside each task before the shuffle.
+    """
+    return incoming_samples(spark, folder).select("sample_id", *cols).distinct()
+
+
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
     """A graded sample table read with the declared schema."""
     return spark.read.schema(S.SAMPLE_SCHEMA).parquet(path)

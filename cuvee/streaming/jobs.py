@@ -234,7 +234,7 @@ class ExportIngest:
         lines = lab_exports.distinct_lines(batch).select("file_name", "line_no", "line")
         self._write(lab_exports.file_headers(lines), "headers", batch_id)
         headers = self._read(spark, "headers", "file_name string, header string")
-        headers = headers.dropDuplicates(["file_name"])
+        headers = headers.distinct()
         body = lines.where(F.col("line_no") != 1)
         waiting = body.join(headers.select("file_name"), "file_name", "left_anti")
         self._write(waiting, "pending", batch_id)
@@ -243,7 +243,7 @@ class ExportIngest:
         released = pending.join(new_files, "file_name", "left_semi")
         ready = (body.join(headers.select("file_name"), "file_name", "left_semi")
                  .unionByName(released))
-        self._classify(spark, ready.dropDuplicates(lab_exports.KEY), headers, batch_id)
+        self._classify(spark, ready.distinct(), headers, batch_id)
 
     def _classify(self, spark: SparkSession, ready: DataFrame, headers: DataFrame,
                   batch_id: int | str) -> None:
@@ -266,7 +266,7 @@ class ExportIngest:
             return
         marker = 10**9 + len(store.complete_snapshots(spark, self._dir("typed")))
         empty = spark.createDataFrame([], "file_name string, header string")
-        self._classify(spark, orphans.dropDuplicates(lab_exports.KEY), empty, marker)
+        self._classify(spark, orphans.distinct(), empty, marker)
 
     def typed(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "typed", f"file_name string, line_no int, {S.EXPORT_SCHEMA}")
