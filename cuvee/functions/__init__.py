@@ -1 +1 @@
-"""functions"""
+"""Column-level helpers: validity tests, grade bands and vector arithmetic."""

@@ -28,7 +28,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.functions.predicates import all_readings
 from cuvee.functions.vectors import nearest, squared_distance_sql, widened
 
 Centres = tuple[tuple[float, ...], ...]
@@ -119,11 +118,6 @@ def persisted(df: DataFrame, spread: bool = True) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def usable_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Rows whose features are all numbers, reduced to the feature columns."""
-    return df.where(all_readings(features)).select(*features)
-
-
 # ---------------------------------------------------------------------------
 # Lloyd passes
 
