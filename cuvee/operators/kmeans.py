@@ -293,11 +293,18 @@ def canonical_order(centres: Sequence[Sequence[float]]) -> list[int]:
 
 
 def fit_mllib(points: DataFrame, features: Sequence[str], k: int = 2, seed: int = 1,
-              max_iter: int = 20, tol: float = 1e-4) -> KMeansModel:
+              max_iter: int = 20, tol: float = 1e-4, finish: bool = True) -> KMeansModel:
     """Spark ML k-means (k-means|| seeding), clusters renumbered canonically.
 
     The vectors are assembled from the double-widened columns; rows must already
-    be usable (no null or NaN).
+    be usable (no null or NaN). Seeding samples per partition, so pass the rows
+    in their natural partitioning for results that match a plain read.
+
+    When Spark ML stops at ``max_iter`` before its centres settle, its centres
+    are not yet the means of their rows. With ``finish`` (the default) Lloyd
+    updates then continue from those centres until no row changes cluster (at
+    most ``max_iter`` more), so the model returned is always a fixed point: every
+    centre is the mean of the rows nearest to it.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -309,5 +316,8 @@ def fit_mllib(points: DataFrame, features: Sequence[str], k: int = 2, seed: int
           .setFeaturesCol(vec).setPredictionCol("_prediction"))
     fitted = km.fit(assembled)
     centres = [tuple(float(v) for v in c) for c in fitted.clusterCenters()]
-    order = canonical_order(centres)
-    return KMeansModel(tuple(features), tuple(centres[i] for i in order))
+    model = KMeansModel(tuple(features), tuple(centres))
+    if finish and fitted.summary.numIter >= max_iter:
+        model = fit_until_stable(points, model, max_iter).model
+    order = canonical_order(model.centres)
+    return KMeansModel(tuple(features), tuple(model.centres[i] for i in order))

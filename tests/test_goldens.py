@@ -195,3 +195,15 @@ def test_adjusted_rand_index():
 
     assert adjusted_rand([(0, 0, 2), (1, 1, 2)]) == (4, 1.0)
     assert adjusted_rand([(0, 0, 1), (0, 1, 1), (1, 0, 1), (1, 1, 1)])[1] == pytest.approx(-0.5)
+
+
+def test_spark_ml_fit_is_finished_to_a_fixed_point(spark):
+    rng = np.random.default_rng(11)
+    pts = np.vstack([rng.normal(0, 1, size=(150, 2)), rng.normal(3, 1, size=(150, 2))])
+    df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "a double, b double")
+    model = fit_mllib(df, ["a", "b"], 2, 1, max_iter=1)
+    c = np.array(model.centres)
+    lab = ((pts[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
+    for j in range(2):
+        assert c[j] == pytest.approx(pts[lab == j].mean(0), rel=1e-9)
+    assert list(c[0]) <= list(c[1])
