@@ -306,6 +306,15 @@ def fit_mllib(points: DataFrame, features: Sequence[str], k: int = 2, seed: int
     most ``max_iter`` more), so the model returned is always a fixed point: every
     centre is the mean of the rows nearest to it.
     """
+    model, capped = spark_ml_kmeans(points, features, k, seed, max_iter, tol)
+    if finish and capped:
+        model = fit_until_stable(points, model, max_iter).model
+    return canonical(model)
+
+
+def spark_ml_kmeans(points: DataFrame, features: Sequence[str], k: int, seed: int,
+                    max_iter: int, tol: float) -> tuple[KMeansModel, bool]:
+    """Spark ML's centres as fitted, and whether it stopped at ``max_iter``."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -315,9 +324,11 @@ def fit_mllib(points: DataFrame, features: Sequence[str], k: int = 2, seed: int
     km = (KMeans().setK(k).setSeed(seed).setMaxIter(max_iter).setTol(tol)
           .setFeaturesCol(vec).setPredictionCol("_prediction"))
     fitted = km.fit(assembled)
-    centres = [tuple(float(v) for v in c) for c in fitted.clusterCenters()]
-    model = KMeansModel(tuple(features), tuple(centres))
-    if finish and fitted.summary.numIter >= max_iter:
-        model = fit_until_stable(points, model, max_iter).model
+    centres = tuple(tuple(float(v) for v in c) for c in fitted.clusterCenters())
+    return KMeansModel(tuple(features), centres), fitted.summary.numIter >= max_iter
+
+
+def canonical(model: KMeansModel) -> KMeansModel:
+    """The model with clusters numbered in ascending lexicographic centre order."""
     order = canonical_order(model.centres)
-    return KMeansModel(tuple(features), tuple(model.centres[i] for i in order))
+    return KMeansModel(model.features, tuple(model.centres[i] for i in order))
