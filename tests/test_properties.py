@@ -70,6 +70,16 @@ def test_approx_quantiles_within_rank_error(spark, sf_dir):
     for f in S.SELECTED:
         vals = [r["value"] for r in sorted(deciles, key=lambda r: r["p"]) if r["feature"] == f]
         assert vals == sorted(vals)
+    for r in deciles:
+        cond = f"{r['feature']} IS NOT NULL AND NOT isnan({r['feature']})"
+        col = np.sort(np.array(duckdb.sql(
+            f"SELECT {r['feature']} FROM '{sf_dir}/wine_samples.parquet' WHERE {cond}"
+        ).fetchall(), dtype=np.float32).astype(np.float64)[:, 0])
+        n = len(col)
+        lo = np.searchsorted(col, r["value"], "left") + 1
+        hi = np.searchsorted(col, r["value"], "right")
+        assert r["value"] in col
+        assert lo - 0.001 * n <= target_rank(r["p"], n) <= hi + 0.001 * n
 
 
 def test_until_stable_and_sweep_match_numpy(spark, sf_dir):
