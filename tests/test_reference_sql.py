@@ -64,7 +64,10 @@ CASES = [
 ODD = {"grade_bands", "measurement_profile", "sample_versions", "upsert_curated_samples",
        "delimited_scan", "ingest_lab_exports", "quarantine_malformed_lines", "header_check",
        "robust_stats_exact", "threshold_counts", "kmeans_per_winery", "silhouette",
-       "score_incoming_samples", "grade_cardinality"}
+       "score_incoming_samples", "grade_cardinality", "curated_threshold_counts",
+       "cluster_style_lookup", "kmeans_scaled_fixed_start", "cluster_grade_agreement",
+       "stream_curated_upsert", "stream_ingest_lab_exports", "quarantine_invalid_samples",
+       "grade_partitioned_export", "kmeans_per_wine_type"}
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[fn.__name__ for fn, _ in CASES])
