@@ -211,67 +211,81 @@ class ExportIngest:
     * typed rows and quarantined lines are written under the batch id, so a retried
       batch rewrites the same files.
 
+    Every table is partitioned by a hash bucket of the file name, and a batch
+    reads only the buckets of the files it holds, so the work per batch follows
+    the batch, not everything loaded before it.
+
     ``flush_headerless`` loads lines of files whose header never came, as the
     batch load does once the input is complete.
     """
 
+    BUCKETS = 64
+    HEADERS = "file_name string, header string"
+    LINES = "file_name string, line_no int, line string"
+    TYPED = f"file_name string, line_no int, {S.EXPORT_SCHEMA}"
+    QUARANTINE = "file_name string, line_no int, reason string, bad_fields int, line string"
+
     def __init__(self, root: str):
         self.root = root
 
     def _dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
-        if not store.complete_snapshots(spark, self._dir(name)):
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("file_name"), F.lit(self.BUCKETS)).cast("int")
+
+    def _read(self, spark: SparkSession, name: str, schema: str,
+              buckets: list[int] | None = None) -> DataFrame:
+        """Rows of all batches, only from the given buckets when ``buckets`` is set."""
+        which = "*" if buckets is None else "{" + ",".join(map(str, buckets)) + "}"
+        pattern = f"{self._dir(name)}/{store.SNAPSHOT_PREFIX}*/bucket={which}"
+        if (buckets is not None and not buckets) or not store.glob_matches(spark, pattern):
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(f"{self._dir(name)}/{store.SNAPSHOT_PREFIX}*")
+        return spark.read.schema(schema).parquet(pattern)
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(store.snapshot_path(self._dir(name), batch_id))
+        (df.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket")
+         .parquet(store.snapshot_path(self._dir(name), batch_id)))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = lab_exports.distinct_lines(batch).select("file_name", "line_no", "line")
+        buckets = [r[0] for r in lines.select(self._bucket()).distinct().collect()]
         self._write(lab_exports.file_headers(lines), "headers", batch_id)
-        headers = self._read(spark, "headers", "file_name string, header string")
-        headers = headers.distinct()
+        headers = self._read(spark, "headers", self.HEADERS, buckets).distinct()
         body = lines.where(F.col("line_no") != 1)
         waiting = body.join(headers.select("file_name"), "file_name", "left_anti")
         self._write(waiting, "pending", batch_id)
         new_files = lab_exports.file_headers(lines).select("file_name").distinct()
-        pending = self._read(spark, "pending", "file_name string, line_no int, line string")
+        pending = self._read(spark, "pending", self.LINES, buckets)
         released = pending.join(new_files, "file_name", "left_semi")
         ready = (body.join(headers.select("file_name"), "file_name", "left_semi")
                  .unionByName(released))
-        self._classify(spark, ready.distinct(), headers, batch_id)
+        self._classify(spark, ready.distinct(), headers, batch_id, buckets)
 
     def _classify(self, spark: SparkSession, ready: DataFrame, headers: DataFrame,
-                  batch_id: int | str) -> None:
+                  batch_id: int, buckets: list[int] | None) -> None:
         with_header = ready.join(headers, "file_name", "left")
         typed, malformed = lab_exports.split_loaded(with_header)
-        done = (self._read(spark, "typed", f"file_name string, line_no int, {S.EXPORT_SCHEMA}")
-                .select(*lab_exports.KEY)
-                .unionByName(self._read(spark, "quarantine",
-                                        "file_name string, line_no int, reason string, "
-                                        "bad_fields int, line string").select(*lab_exports.KEY)))
+        done = (self._read(spark, "typed", self.TYPED, buckets).select(*lab_exports.KEY)
+                .unionByName(self._read(spark, "quarantine", self.QUARANTINE, buckets)
+                             .select(*lab_exports.KEY)))
         self._write(typed.join(done, lab_exports.KEY, "left_anti"), "typed", batch_id)
         self._write(malformed.join(done, lab_exports.KEY, "left_anti"), "quarantine", batch_id)
 
     def flush_headerless(self, spark: SparkSession) -> None:
         """Load waiting lines of files that have no header line at all."""
-        headers = self._read(spark, "headers", "file_name string, header string")
-        pending = self._read(spark, "pending", "file_name string, line_no int, line string")
+        headers = self._read(spark, "headers", self.HEADERS)
+        pending = self._read(spark, "pending", self.LINES)
         orphans = pending.join(headers.select("file_name"), "file_name", "left_anti")
         if orphans.isEmpty():
             return
         marker = 10**9 + len(store.complete_snapshots(spark, self._dir("typed")))
-        empty = spark.createDataFrame([], "file_name string, header string")
-        self._classify(spark, orphans.distinct(), empty, marker)
+        empty = spark.createDataFrame([], self.HEADERS)
+        self._classify(spark, orphans.distinct(), empty, marker, None)
 
     def typed(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "typed", f"file_name string, line_no int, {S.EXPORT_SCHEMA}")
+        return self._read(spark, "typed", self.TYPED)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "quarantine",
-                          "file_name string, line_no int, reason string, bad_fields int, "
-                          "line string")
+        return self._read(spark, "quarantine", self.QUARANTINE)
