@@ -487,3 +487,40 @@ SELECT CAST(total AS BIGINT) AS rows,
        / ((sa + sb) / 2 - sa * sb / (total * (total - 1) / 2)) AS ari
 FROM s, ra, rb
 """
+
+
+def winery_cluster_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per winery and measurement month (UTC), how its samples fall into the clusters.
+
+    Over the curated table (latest load of each sample) with usable readings and
+    the fixed-start clusters: winery_code (trimmed, upper case), month (first day),
+    cluster, samples and share (of the winery's samples that month). The counts
+    are one partially aggregated group-by, so a winery holding a large share of
+    the rows is collapsed inside every task; the shares are taken over the small
+    aggregated table.
+    """
+    from cuvee.sources.lab_exports import strip_space
+    from cuvee.streaming.jobs import utc_day
+
+    curated = latest_per_key(tables.wine_samples(spark, folder), "sample_id", "loaded_at")
+    clustered, _ = _clustered(spark, folder, curated, keep=("winery_code", "measured_at"))
+    counts = (clustered.groupBy(F.upper(strip_space(F.col("winery_code"))).alias("winery_code"),
+                                F.trunc(utc_day("measured_at"), "month").alias("month"),
+                                "cluster")
+              .agg(F.count(F.lit(1)).alias("samples")))
+    total = F.sum("samples").over(Window.partitionBy("winery_code", "month"))
+    return counts.withColumn("share", F.col("samples") / total)
+
+
+WINERY_CLUSTER_SHARE_BY_MONTH_SQL = Q.fixed_start_ctes(
+    S.SELECTED, RAW7_K2, 2, keep=("winery_code", "measured_at"),
+    source="(SELECT * FROM wine_samples QUALIFY row_number() OVER "
+           "(PARTITION BY sample_id ORDER BY loaded_at DESC) = 1)") + """,
+cnt AS (SELECT upper(regexp_replace(p.winery_code, '^\\s+|\\s+$', '', 'g')) AS winery_code,
+               CAST(date_trunc('month', timezone('UTC', p.measured_at)) AS DATE) AS month,
+               f.cluster, count(*) AS samples
+        FROM fin f JOIN pts p USING (rid) GROUP BY 1, 2, 3)
+SELECT winery_code, month, cluster, CAST(samples AS BIGINT) AS samples,
+       samples / sum(samples) OVER (PARTITION BY winery_code, month) AS share
+FROM cnt
+"""

@@ -51,6 +51,7 @@ CASES = [
     (clustering.cluster_grade_purity, clustering.CLUSTER_GRADE_PURITY_SQL),
     (clustering.incoming_cluster_shift, clustering.INCOMING_CLUSTER_SHIFT_SQL),
     (clustering.cluster_grade_agreement, clustering.CLUSTER_GRADE_AGREEMENT_SQL),
+    (clustering.winery_cluster_share_by_month, clustering.WINERY_CLUSTER_SHARE_BY_MONTH_SQL),
     (groups.kmeans_per_wine_type, groups.KMEANS_PER_WINE_TYPE_SQL),
     (groups.kmeans_per_winery, groups.KMEANS_PER_WINERY_SQL),
     (streams.stream_grade_counts, streams.STREAM_GRADE_COUNTS_SQL),
