@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cuvee import schema as S
 from cuvee.functions.predicates import is_reading
+from cuvee.functions.text import strip_space, utc_day
 from cuvee.operators import evaluation
 from cuvee.operators.curation import latest_per_key
 from cuvee.operators.joins import lookup_join
@@ -499,9 +500,6 @@ def winery_cluster_share_by_month(spark: SparkSession, folder: str) -> DataFrame
     the rows is collapsed inside every task; the shares are taken over the small
     aggregated table.
     """
-    from cuvee.sources.lab_exports import strip_space
-    from cuvee.streaming.jobs import utc_day
-
     curated = latest_per_key(tables.wine_samples(spark, folder), "sample_id", "loaded_at")
     clustered, _ = _clustered(spark, folder, curated, keep=("winery_code", "measured_at"))
     counts = (clustered.groupBy(F.upper(strip_space(F.col("winery_code"))).alias("winery_code"),

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee import schema as S
+from cuvee.functions.text import strip_space
 from cuvee.operators.grouped_kmeans import fit_fixed_start_by_group
 from cuvee.operators.kmeans import start_model
 from cuvee.plans import sql_blocks as Q
 from cuvee.plans.common import RAW7_K2, usable
 from cuvee.sources import tables
-from cuvee.sources.lab_exports import strip_space
 
 
 def _by_group(spark: SparkSession, folder: str, group, name: str) -> DataFrame:

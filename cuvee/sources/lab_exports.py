@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuvee import schema as S
+from cuvee.functions.text import strip_space
 from cuvee.operators.joins import lookup_join
 
 # A plain decimal number: optional sign, digits with at most one point, optional exponent.
@@ -29,11 +30,6 @@ EXPECTED_HEADER = ";".join(f'"{name}"' for name in S.LAB_HEADER_NAMES)
 KEY = ["file_name", "line_no"]
 
 
-def strip_space(c: Column) -> Column:
-    """Remove leading and trailing white space, carriage returns included."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no); a re-delivered file's copies count once.
 

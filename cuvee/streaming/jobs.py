@@ -22,6 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cuvee import schema as S
 from cuvee.functions.predicates import all_readings
+from cuvee.functions.text import utc_day
 from cuvee.operators.curation import latest_per_key
 from cuvee.operators.kmeans import KMeansModel
 from cuvee.sources import lab_exports, store
@@ -82,12 +83,6 @@ def _latest_snapshot(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return current if current is not None else spark.createDataFrame([], schema)
 
 
-def utc_day(ts: str) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    micros_per_day = 86_400_000_000
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / micros_per_day).cast("int"))
-
-
 # ---------------------------------------------------------------------------
 # Grade counts
 
