@@ -6,10 +6,11 @@ neither null nor NaN, widened to double.
 
 ``exact_quantiles`` never gathers a column in one place. It brackets each
 target rank with ``percentile_approx`` (rank error at most n / accuracy), checks
-the bracket with exact counts, and only collects the distinct values inside a
-bracket once the bracket is proven small. A bracket that is still too large is
-narrowed again with another approximate pass over just its rows, so at any scale
-the work is a few full passes with partial aggregation and a bounded collect.
+the bracket with exact counts, and only collects the distinct values inside
+brackets once they are proven small (at most ``max_collect`` rows in all per
+round). A bracket that is still too large is narrowed again with another
+approximate pass over just its rows, so at any scale the work is a few full
+passes with partial aggregation and a bounded collect.
 """
 
 from __future__ import annotations
@@ -90,12 +91,17 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         if not open_tasks:
             break
         _count_brackets(df, vals, open_tasks, counts)
-        small = [t for t in open_tasks if t.upto - t.below <= max_collect
-                 or (t.lo is not None and t.lo == t.hi)]
-        for t in small:
+        for t in open_tasks:
             if t.lo is not None and t.lo == t.hi:
                 t.answer, t.done = t.lo, True
-        _resolve_by_collect(df, vals, [t for t in small if not t.done])
+        # Collect whole brackets only while their rows together stay within
+        # max_collect; the rest are narrowed again and collected in a later round.
+        budget, chosen = max_collect, []
+        for t in sorted((t for t in open_tasks if not t.done), key=lambda t: t.upto - t.below):
+            if t.upto - t.below <= budget:
+                chosen.append(t)
+                budget -= t.upto - t.below
+        _resolve_by_collect(df, vals, chosen)
         _narrow(df, vals, [t for t in open_tasks if not t.done], accuracy)
     if any(not t.done for t in tasks):
         raise RuntimeError("quantile brackets did not narrow; raise max_rounds")
