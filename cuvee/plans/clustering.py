@@ -396,17 +396,18 @@ def incoming_cluster_shift(spark: SparkSession, folder: str) -> DataFrame:
     incoming = model.assign(usable(tables.distinct_incoming(spark, folder, S.SELECTED))
                             .select(*S.SELECTED))
 
-    def shares(df: DataFrame, name: str) -> DataFrame:
-        counts = df.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-        return counts.select("cluster", (F.col("n") / F.sum("n").over(Window.partitionBy()))
-                             .alias(name))
-
-    clusters = model.centres_frame(spark).select("cluster")
-    return (clusters.join(shares(graded, "graded_share"), "cluster", "left")
-            .join(shares(incoming, "incoming_share"), "cluster", "left")
-            .select("cluster", F.coalesce("graded_share", F.lit(0.0)).alias("graded_share"),
-                    F.coalesce("incoming_share", F.lit(0.0)).alias("incoming_share"))
-            .withColumn("shift", F.col("incoming_share") - F.col("graded_share")))
+    def shares(df: DataFrame) -> list[float]:
+        # one count per cluster id: at most k rows reach the driver
+        counts = {r["cluster"]: int(r["n"]) for r in
+                  df.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
+        total = sum(counts.values())
+        return [counts.get(c, 0) / total if total else 0.0 for c in range(model.k)]
+
+    graded_share, incoming_share = shares(graded), shares(incoming)
+    rows = [(c, graded_share[c], incoming_share[c], incoming_share[c] - graded_share[c])
+            for c in range(model.k)]
+    return spark.createDataFrame(
+        rows, "cluster int, graded_share double, incoming_share double, shift double")
 
 
 CLUSTER_GRADE_PURITY_SQL = _FIXED + """,
