@@ -15,12 +15,15 @@ from pyspark.sql import SparkSession
 
 # Settings that suit the workload on any cluster size: adaptive execution
 # coalesces the small post-aggregation partitions and splits skewed join
-# partitions at run time.
+# partitions at run time; streaming state (per-sample dedupe and latest rows)
+# grows with the number of samples, so it lives in RocksDB rather than the heap.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
