@@ -6,10 +6,10 @@ Two ways to fit:
   algorithm from given starting centres, which is repeatable whatever the
   partitioning. Each update is one pass over the rows: the current centres are
   compiled into the projection as literals, every row picks its nearest centre
-  (ties to the lower id), and one global aggregate returns per-cluster counts,
-  coordinate sums and squared distances. Only k x d numbers come back to the
-  driver, and no join or row shuffle is needed. Several runs (for example one per
-  k of an elbow sweep) share one pass.
+  (ties to the lower id), and a partially aggregated group-by on (run, cluster)
+  returns counts, coordinate sums and squared distances. Only k x d numbers per
+  run come back to the driver, and no join or row shuffle is needed. Several runs
+  (for example one per k of an elbow sweep) share one pass.
 * ``fit_mllib``: Spark ML's ``KMeans`` (k-means|| seeding), with the clusters
   renumbered in ascending lexicographic order of their centres so that ids do not
   depend on the partitioning.
