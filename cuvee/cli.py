@@ -1,6 +1,7 @@
 """Command line: run the cluster analysis or load lab exports on named inputs.
 
     python -m cuvee.cli analyse --samples PATH --out DIR [--k 2] [--scaled] [--all-features]
+                                [--on-invalid skip|error]
     python -m cuvee.cli ingest --lines PATH --out DIR [--check-header]
 
 Submit it with ``spark-submit`` on a cluster; ``--master`` is only for local runs.
@@ -26,6 +27,8 @@ def main(argv: list[str] | None = None) -> None:
     an.add_argument("--scaled", action="store_true", help="cluster IQR-scaled values")
     an.add_argument("--all-features", action="store_true", help="use all eleven measurements")
     an.add_argument("--seed", type=int, default=1)
+    an.add_argument("--on-invalid", choices=("skip", "error"), default="skip",
+                    help="rows with a missing or NaN reading: leave out, or stop")
 
     ing = sub.add_parser("ingest", help="load raw export lines into the typed table")
     ing.add_argument("--lines", required=True, help="Parquet table of export lines")
@@ -38,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         from cuvee.plans.analysis import Settings, analyse_path
 
         settings = Settings(k=args.k, scale=args.scaled, select_features=not args.all_features,
-                            seed=args.seed)
+                            seed=args.seed, on_invalid=args.on_invalid)
         result = analyse_path(spark, args.samples, settings, args.out)
         print(json.dumps({"silhouette": result.silhouette,
                           "centres": [list(c) for c in result.model.centres]}))

@@ -207,3 +207,19 @@ def test_spark_ml_fit_is_finished_to_a_fixed_point(spark):
     for j in range(2):
         assert c[j] == pytest.approx(pts[lab == j].mean(0), rel=1e-9)
     assert list(c[0]) <= list(c[1])
+
+
+def test_analysis_stops_on_invalid_readings_when_asked(spark, small_dir):
+    from cuvee.plans.analysis import Settings, analyse
+    from cuvee.sources import tables
+
+    samples = tables.wine_samples(spark, small_dir)
+    with pytest.raises(ValueError):
+        analyse(samples, Settings(on_invalid="error"))
+    clean = samples.dropna(subset=["volatile_acidity", "residual_sugar", "free_sulfur_dioxide",
+                                   "total_sulfur_dioxide", "density", "ph", "alcohol"])
+    clean = clean.where(~F.isnan("volatile_acidity") & ~F.isnan("residual_sugar")
+                        & ~F.isnan("free_sulfur_dioxide") & ~F.isnan("total_sulfur_dioxide")
+                        & ~F.isnan("density") & ~F.isnan("ph") & ~F.isnan("alcohol"))
+    result = analyse(clean, Settings(on_invalid="error"))
+    assert sum(r["rows"] for r in result.cluster_summary().collect()) == clean.count()
