@@ -83,3 +83,16 @@ def test_export_stream_with_headers_arriving_late(spark, sf_dir, tmp_path):
     quarantined = jobs.ExportIngest(paths.out).quarantine(spark)
     assert_same_rows(rows_of_spark(quarantined),
                      rows_of_spark(exports.quarantine_malformed_lines(spark, sf_dir)))
+
+
+@pytest.mark.parametrize("job,batch_fn", [
+    ("grade_counts", profile.grade_counts),
+    ("curated_upsert", curation.upsert_curated_samples),
+])
+def test_sample_streams_on_dirty_tables(spark, odd_dir, tmp_path, job, batch_fn):
+    release = staged(os.path.join(odd_dir, "wine_samples.parquet"), tmp_path, 4, reverse=True)
+    paths = jobs.StreamPaths(str(tmp_path / "job"))
+    run = getattr(jobs, job)
+    run(spark, release(1), paths, max_files_per_trigger=1)
+    result = run(spark, release(4), paths, max_files_per_trigger=3)
+    assert_same_rows(rows_of_spark(result), rows_of_spark(batch_fn(spark, odd_dir)))
