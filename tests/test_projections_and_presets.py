@@ -159,3 +159,18 @@ def test_flag_grid_covers_every_setting(spark, small_dir):
         graded = duckdb.sql(f"SELECT count(*) FROM '{small_dir}/wine_samples.parquet' WHERE "
                             f"{where} AND quality IS NOT NULL AND NOT isnan(quality)").fetchall()[0][0]
         assert r["low_in"] + r["low_out"] + r["high_in"] + r["high_out"] == graded
+
+
+def test_model_tables_agree_with_their_sources(spark, sf_dir):
+    from cuvee.plans import features
+
+    table = {(r["model"], r["item"], r["feature"]): r["value"]
+             for r in projection.model_tables_export(spark, sf_dir).collect()}
+    for r in features.robust_stats_exact(spark, sf_dir).collect():
+        assert table[("scaler", 0, r["feature"])] == pytest.approx(r["iqr"])
+    for r in clustering.kmeans_fixed_start(spark, sf_dir).collect():
+        for f, v in zip(S.SELECTED, r["centre"]):
+            assert table[("centres", r["cluster"], f)] == pytest.approx(v, rel=1e-12)
+    for r in projection.pca_loadings(spark, sf_dir).collect():
+        assert table[("components", r["component"], r["feature"])] == pytest.approx(r["loading"])
+    assert len(table) == 7 + 14 + 21
