@@ -35,3 +35,23 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_filter_reaches_the_scan(spark, small_dir):
     text = plan_text(profile.grade_slice(spark, small_dir))
     assert "PushedFilters: [IsNotNull(quality), EqualTo(quality,6.0)]" in text
+
+
+def test_lloyd_pass_prunes_scan_and_aggregates_map_side(spark, small_dir):
+    from cuvee import schema as S
+    from cuvee.operators.kmeans import _pass_frame, start_model
+    from cuvee.plans.common import usable
+    from cuvee.sources import tables
+
+    start = start_model(tables.start_centres(spark, small_dir), "raw7_k2", S.SELECTED)
+    points = usable(tables.wine_samples(spark, small_dir)).select(*S.SELECTED)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")   # show the whole ReadSchema
+    try:
+        text = plan_text(_pass_frame(points, S.SELECTED, [start.centres]))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    schema = text[text.index("ReadSchema"):].split("\n")[0]
+    assert all(c in schema for c in S.SELECTED)
+    assert "quality" not in schema and "lab_note" not in schema and "citric_acid" not in schema
+    assert "IsNotNull(alcohol)" in text
+    assert "partial_sum" in text and text.index("partial_sum") > text.index("Exchange")
