@@ -136,7 +136,7 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality"
 
     weights, bias = np.zeros(SLOTS, np.float32), 0.0
     if count:
-        model = sample.coalesce(1).mapInArrow(run, "slot bigint, weight double").toArrow()
+        model = sample.repartition(1).mapInArrow(run, "slot bigint, weight double").toArrow()
         slot, weight = model["slot"].to_numpy(), model["weight"].to_numpy()
         weights[slot[slot >= 0]] = weight[slot >= 0]
         bias = float(weight[slot < 0].sum())
