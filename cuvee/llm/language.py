@@ -24,6 +24,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuvee.llm.storage import bound_batches
+
 SAMPLE = 150
 LONGEST = 20_000        # characters; longer documents don't enter the sample
 DICTIONARY = 64 * 1024
@@ -96,4 +98,4 @@ def identify(docs: DataFrame, dictionaries: Mapping[str, bytes], text: str = "te
 
     schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"),
                          F.lit(True).alias("rejected")).schema
-    return kept.mapInArrow(run, schema)
+    return bound_batches(kept).mapInArrow(run, schema)

@@ -24,6 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuvee.llm.storage import bound_batches
+
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 SAMPLE = 10_000
@@ -170,4 +172,4 @@ def score_quality(docs: DataFrame, model: tuple[float, np.ndarray], text: str =
                 [*batch.schema.names, "score", "predicted"])
 
     schema = kept.select("*", F.lit(0.0).alias("score"), F.lit(0).alias("predicted")).schema
-    return kept.mapInArrow(run, schema)
+    return bound_batches(kept).mapInArrow(run, schema)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.llm.components import connected_components
-from cuvee.llm.storage import Scratch
+from cuvee.llm.storage import Scratch, bound_batches
 
 SHINGLE = 4
 DISTANCE = 4
@@ -141,7 +141,7 @@ def simhash_documents(docs: DataFrame, text: str = "text", size: int = SHINGLE)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)],
                                              ["doc_id", "print"])
 
-    return docs.select("doc_id", text).mapInArrow(run, "doc_id bigint, print bigint")
+    return bound_batches(docs.select("doc_id", text)).mapInArrow(run, "doc_id bigint, print bigint")
 
 
 def link_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:

@@ -7,6 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from cuvee.session import new_run_dir
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_DEFAULT = "67108864b"
+BATCH_BYTES = "8388608b"
+
+
+def bound_batches(df: DataFrame) -> DataFrame:
+    """The same rows, in Arrow batches of about 8 MB for the rest of the session.
+
+    Texts run from a word to a book, and Spark's default of 64 MB, held several times over
+    in every task, is much for them. A session with a setting of its own keeps it.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_SETTING) == BATCH_DEFAULT:
+        conf.set(BATCH_SETTING, BATCH_BYTES)
+    return df
+
+
 class Scratch:
     """Writes steps of a run as Parquet under a new shared folder and reads them back.
 

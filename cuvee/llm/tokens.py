@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from cuvee.llm.storage import bound_batches
+
 WORD_FILE = "word_bpe_49k.json"
-MOST_PIECES = 600_000   # distinct pieces of text that a task remembers
+MOST_PIECES = 300_000   # distinct pieces of text that a task remembers
 ENDINGS = ".,;:!?*$&%#"  # after a letter, these always start a token of their own
 
 
@@ -116,4 +118,4 @@ def tokenize(docs: DataFrame, path: str, end_id: int, text: str = "text") -> Dat
 
     schema = kept.drop(text).select("*", F.lit(b"").alias("ids"),
                                     F.lit(0).cast("long").alias("n_tokens")).schema
-    return kept.mapInArrow(run, schema)
+    return bound_batches(kept).mapInArrow(run, schema)
