@@ -8,9 +8,10 @@ neither null nor NaN, widened to double.
 target rank with ``percentile_approx`` (rank error at most n / accuracy), checks
 the bracket with exact counts, and only collects the distinct values inside
 brackets once they are proven small (at most ``max_collect`` rows in all per
-round). A bracket that is still too large is narrowed again with another
-approximate pass over just its rows, so at any scale the work is a few full
-passes with partial aggregation and a bounded collect.
+round). The counts also tell whether the rank falls on a bracket's own end, which
+settles it however many rows share that value. Otherwise both ends are left out and a
+bracket that is still too large is narrowed again with another approximate pass over
+just its rows. Every round leaves out values, so the search always ends.
 """
 
 from __future__ import annotations
@@ -52,17 +53,18 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 class _Task:
     col: int
     rank: int
-    lo: float | None = None   # None: unbounded below
-    hi: float | None = None   # None: unbounded above
-    below: int = 0            # values < lo
-    upto: int = 0             # values <= hi
+    lo: float | None = None   # next bracket to count: the answer's supposed ends
+    hi: float | None = None
+    after: float | None = None    # the answer is known to be above this value
+    before: float | None = None   # ... and below this one
+    below: int = 0            # values <= after
+    upto: int = 0             # values < before
     answer: float | None = None
     done: bool = False
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    accuracy: int = 10_000, max_collect: int = 100_000,
-                    max_rounds: int = 12) -> dict[str, list[float | None]]:
+                    accuracy: int = 10_000, max_collect: int = 100_000) -> dict[str, list[float | None]]:
     """Exact quantiles of every column at every probability (see module notes)."""
     vals = [_values(c) for c in cols]
     delta = 2.0 / accuracy
@@ -83,17 +85,11 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
             if n == 0:
                 t.done = True
             else:
-                t.lo, t.hi = float(approx[j]), float(approx[len(probs) + j])
+                t.lo, t.hi, t.upto = float(approx[j]), float(approx[len(probs) + j]), n
             tasks.append(t)
 
-    for _ in range(max_rounds):
-        open_tasks = [t for t in tasks if not t.done]
-        if not open_tasks:
-            break
-        _count_brackets(df, vals, open_tasks, counts)
-        for t in open_tasks:
-            if t.lo is not None and t.lo == t.hi:
-                t.answer, t.done = t.lo, True
+    while open_tasks := [t for t in tasks if not t.done]:
+        _count_brackets(df, vals, open_tasks)
         # Collect whole brackets only while their rows together stay within
         # max_collect; the rest are narrowed again and collected in a later round.
         budget, chosen = max_collect, []
@@ -103,8 +99,6 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                 budget -= t.upto - t.below
         _resolve_by_collect(df, vals, chosen)
         _narrow(df, vals, [t for t in open_tasks if not t.done], accuracy)
-    if any(not t.done for t in tasks):
-        raise RuntimeError("quantile brackets did not narrow; raise max_rounds")
 
     out: dict[str, list[float | None]] = {c: [] for c in cols}
     for t in tasks:
@@ -114,29 +108,31 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 
 def _in_bracket(v: Column, t: _Task) -> Column:
     cond = v.isNotNull()
-    if t.lo is not None:
-        cond = cond & (v >= F.lit(t.lo))
-    if t.hi is not None:
-        cond = cond & (v <= F.lit(t.hi))
+    if t.after is not None:
+        cond = cond & (v > F.lit(t.after))
+    if t.before is not None:
+        cond = cond & (v < F.lit(t.before))
     return cond
 
 
-def _count_brackets(df: DataFrame, vals: Sequence[Column], tasks: Sequence[_Task],
-                    counts: Sequence[int]) -> None:
-    """Exact counts below and up to each bracket; widen a bracket that misses."""
+def _count_brackets(df: DataFrame, vals: Sequence[Column], tasks: Sequence[_Task]) -> None:
+    """Exact counts around both ends of each bracket: settle it there, or leave the ends out."""
     aggs = []
     for k, t in enumerate(tasks):
         v = vals[t.col]
-        below = F.count_if(v < F.lit(t.lo)) if t.lo is not None else F.lit(0)
-        upto = F.count_if(v <= F.lit(t.hi)) if t.hi is not None else F.lit(counts[t.col])
-        aggs += [below.alias(f"b{k}"), upto.alias(f"u{k}")]
+        for name, end in (("lo", t.lo), ("hi", t.hi)):
+            aggs += [F.count_if(v < F.lit(end)).alias(f"{name}_below{k}"),
+                     F.count_if(v <= F.lit(end)).alias(f"{name}_upto{k}")]
     row = df.agg(*aggs).collect()[0]
     for k, t in enumerate(tasks):
-        t.below, t.upto = int(row[f"b{k}"]), int(row[f"u{k}"])
-        if t.below >= t.rank:
-            t.lo, t.below = None, 0
-        if t.upto < t.rank:
-            t.hi, t.upto = None, counts[t.col]
+        for name, end in (("lo", t.lo), ("hi", t.hi)):
+            below, upto = int(row[f"{name}_below{k}"]), int(row[f"{name}_upto{k}"])
+            if below < t.rank <= upto:
+                t.answer, t.done = end, True
+            elif upto < t.rank and (t.after is None or end > t.after):
+                t.after, t.below = end, upto
+            elif below >= t.rank and (t.before is None or end < t.before):
+                t.before, t.upto = end, below
 
 
 def _resolve_by_collect(df: DataFrame, vals: Sequence[Column], tasks: Sequence[_Task]) -> None:

@@ -225,3 +225,14 @@ def test_model_tables_score_identically(spark, sf_dir, tmp_path):
     a = fit.model.assign(rows).select("sample_id", "loaded_at", "cluster")
     b = again.assign(rows).select("sample_id", "loaded_at", "cluster")
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+@pytest.mark.parametrize("values", [[1.0] * 10 + [2.0] * 10, [1.0] * 7 + [2.0] * 6 + [3.0] * 7,
+                                    [5.0] * 20, [float(i % 4) for i in range(41)]])
+def test_exact_quantiles_settle_on_common_values(spark, values):
+    from cuvee.operators.quantiles import exact_quantiles, target_rank
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.25, 0.5, 0.75]
+    got = exact_quantiles(df, ["x"], probs, accuracy=20, max_collect=3)["x"]
+    assert got == [sorted(values)[target_rank(p, len(values)) - 1] for p in probs]
