@@ -37,8 +37,9 @@ def stream_curated_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest_lab_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines loaded into the typed table as files arrive."""
-    return jobs.ingest_exports(spark, tables.table_path(folder, S.LINES_TABLE),
-                               _paths(spark, "stream_exports"))
+    paths = _paths(spark, "stream_exports")
+    jobs.ingest_exports(spark, tables.table_path(folder, S.LINES_TABLE), paths)
+    return jobs.finish_exports(spark, paths)
 
 
 def stream_score_incoming(spark: SparkSession, folder: str) -> DataFrame:

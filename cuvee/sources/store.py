@@ -4,7 +4,8 @@ Curated tables are kept as numbered, immutable snapshots inside a table folder
 (``snapshot=000001``, ``snapshot=000002``, ...). An upsert writes the next
 snapshot and never touches an older one, so a reader always sees a complete
 table, and a failed write leaves the previous snapshot current (only snapshots
-with Spark's ``_SUCCESS`` marker count).
+with Spark's ``_SUCCESS`` marker count). The next snapshot is numbered after every
+existing folder, so what a killed write left behind blocks nothing.
 """
 
 from __future__ import annotations
@@ -37,18 +38,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def complete_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
-    """Numbers of the snapshots in ``table_dir`` that finished writing."""
+def _snapshots(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
+    """(number, whether it finished writing) of every snapshot folder, ascending."""
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
-            if fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[len(SNAPSHOT_PREFIX):]))
-    return sorted(out)
+    return sorted((int(name[len(SNAPSHOT_PREFIX):]), bool(fs.exists(st.getPath().suffix("/_SUCCESS"))))
+                  for st in fs.listStatus(p)
+                  if st.isDirectory() and (name := st.getPath().getName()).startswith(SNAPSHOT_PREFIX))
+
+
+def complete_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the snapshots in ``table_dir`` that finished writing."""
+    return [number for number, done in _snapshots(spark, table_dir) if done]
 
 
 def snapshot_path(table_dir: str, number: int) -> str:
@@ -62,7 +64,7 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 def write_next_snapshot(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as the next snapshot of the table and return its path."""
-    snaps = complete_snapshots(df.sparkSession, table_dir)
-    path = snapshot_path(table_dir, (snaps[-1] + 1) if snaps else 1)
+    taken = _snapshots(df.sparkSession, table_dir)
+    path = snapshot_path(table_dir, taken[-1][0] + 1 if taken else 1)
     df.write.mode("errorifexists").parquet(path)
     return path

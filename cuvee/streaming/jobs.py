@@ -184,10 +184,20 @@ def cluster_share_by_day(spark: SparkSession, source: str, model: KMeansModel,
 
 def ingest_exports(spark: SparkSession, source: str, paths: StreamPaths,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load export lines into the typed table as they arrive; see ``ExportIngest``."""
+    """Load export lines into the typed table as they arrive; see ``ExportIngest``.
+
+    Lines whose file header has not arrived yet wait for a later call. Once no more
+    input will come, ``finish_exports`` loads those still waiting.
+    """
     lines = read_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
     job = ExportIngest(paths.out)
     run_until_caught_up(lines.writeStream.foreachBatch(job), paths.checkpoint)
+    return job.typed(spark)
+
+
+def finish_exports(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Load the lines of files that have no header line, after the last input."""
+    job = ExportIngest(paths.out)
     job.flush_headerless(spark)
     return job.typed(spark)
 
@@ -203,8 +213,8 @@ class ExportIngest:
       ``pending`` until their header arrives in a later batch;
     * classified lines already loaded or quarantined (by file_name, line_no) are
       dropped, so re-delivered files add nothing;
-    * typed rows and quarantined lines are written under the batch id, so a retried
-      batch rewrites the same files.
+    * typed rows and quarantined lines are written under the batch id; a repeated
+      batch leaves its own earlier output out of account and replaces it.
 
     Every table is partitioned by a hash bucket of the file name, and a batch
     reads only the buckets of the files it holds, so the work per batch follows
@@ -230,10 +240,16 @@ class ExportIngest:
         return F.pmod(F.xxhash64("file_name"), F.lit(self.BUCKETS)).cast("int")
 
     def _read(self, spark: SparkSession, name: str, schema: str,
-              buckets: list[int] | None = None) -> DataFrame:
-        """Rows of all batches, only from the given buckets when ``buckets`` is set."""
+              buckets: list[int] | None = None, but: int | None = None) -> DataFrame:
+        """Rows of all batches, or all but one, only from ``buckets`` when set."""
         which = "*" if buckets is None else "{" + ",".join(map(str, buckets)) + "}"
-        pattern = f"{self._dir(name)}/{store.SNAPSHOT_PREFIX}*/bucket={which}"
+        batches = "*"
+        if but is not None:
+            others = [f"{n:06d}" for n in store.complete_snapshots(spark, self._dir(name)) if n != but]
+            if not others:
+                return spark.createDataFrame([], schema)
+            batches = "{" + ",".join(others) + "}"
+        pattern = f"{self._dir(name)}/{store.SNAPSHOT_PREFIX}{batches}/bucket={which}"
         if (buckets is not None and not buckets) or not store.glob_matches(spark, pattern):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(pattern)
@@ -262,8 +278,9 @@ class ExportIngest:
                   batch_id: int, buckets: list[int] | None) -> None:
         with_header = ready.join(headers, "file_name", "left")
         typed, malformed = lab_exports.split_loaded(with_header)
-        done = (self._read(spark, "typed", self.TYPED, buckets).select(*lab_exports.KEY)
-                .unionByName(self._read(spark, "quarantine", self.QUARANTINE, buckets)
+        done = (self._read(spark, "typed", self.TYPED, buckets, but=batch_id)
+                .select(*lab_exports.KEY)
+                .unionByName(self._read(spark, "quarantine", self.QUARANTINE, buckets, but=batch_id)
                              .select(*lab_exports.KEY)))
         self._write(typed.join(done, lab_exports.KEY, "left_anti"), "typed", batch_id)
         self._write(malformed.join(done, lab_exports.KEY, "left_anti"), "quarantine", batch_id)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
+from cuvee import schema as S
 from cuvee.plans import clustering, curation, exports, profile
 from cuvee.plans.common import fixed_start_fit
+from cuvee.sources import store
 from cuvee.streaming import jobs
 
 
@@ -77,7 +80,8 @@ def test_export_stream_with_headers_arriving_late(spark, sf_dir, tmp_path):
     release = staged(os.path.join(sf_dir, "sample_lines.parquet"), tmp_path, 6, reverse=True)
     paths = jobs.StreamPaths(str(tmp_path / "ingest"))
     jobs.ingest_exports(spark, release(3), paths, max_files_per_trigger=1)
-    got = jobs.ingest_exports(spark, release(6), paths, max_files_per_trigger=1)
+    jobs.ingest_exports(spark, release(6), paths, max_files_per_trigger=1)
+    got = jobs.finish_exports(spark, paths)
     want = exports.ingest_lab_exports(spark, sf_dir)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
     quarantined = jobs.ExportIngest(paths.out).quarantine(spark)
@@ -96,3 +100,48 @@ def test_sample_streams_on_dirty_tables(spark, odd_dir, tmp_path, job, batch_fn)
     run(spark, release(1), paths, max_files_per_trigger=1)
     result = run(spark, release(4), paths, max_files_per_trigger=3)
     assert_same_rows(rows_of_spark(result), rows_of_spark(batch_fn(spark, odd_dir)))
+
+
+HEADER = ";".join(f'"{n}"' for n in S.LAB_HEADER_NAMES)
+ROW = ";".join(["1.5"] * 12)
+
+
+def export_lines(spark, lines):
+    """Made-up export lines: (line_no, text) of one file."""
+    at = dt.datetime(2024, 1, 1)
+    return spark.createDataFrame([("f.csv", n, text, at) for n, text in lines], jobs.LINES_SCHEMA)
+
+
+def loaded(job, spark):
+    return (sorted(r.line_no for r in job.typed(spark).collect()),
+            sorted(r.line_no for r in job.quarantine(spark).collect()))
+
+
+def test_a_repeated_export_batch_changes_nothing(spark, tmp_path):
+    job = jobs.ExportIngest(str(tmp_path))
+    first = export_lines(spark, [(1, HEADER), (2, ROW), (3, "bad;line")])
+    for _ in range(3):
+        job(first, 0)
+        assert loaded(job, spark) == ([2], [3])
+    for _ in range(2):
+        job(export_lines(spark, [(2, ROW), (4, ROW)]), 1)
+        assert loaded(job, spark) == ([2, 4], [3])
+
+
+@pytest.mark.parametrize("first_line,typed", [(HEADER, [2]), (ROW, [2])])
+def test_export_lines_wait_for_a_late_header(spark, tmp_path, first_line, typed):
+    job = jobs.ExportIngest(str(tmp_path))
+    job(export_lines(spark, [(2, ROW if first_line == HEADER else "2" + ROW), (3, first_line)]), 0)
+    assert loaded(job, spark) == ([], [])
+    job(export_lines(spark, [(1, first_line)]), 1)
+    job.flush_headerless(spark)
+    assert loaded(job, spark) == (typed, [])            # line 3 repeats the file's first line
+
+
+def test_a_half_written_snapshot_blocks_nothing(spark, tmp_path):
+    table = str(tmp_path / "table")
+    store.write_next_snapshot(spark.range(3), table)
+    os.makedirs(store.snapshot_path(table, 2))          # what a killed write leaves
+    assert store.read_current(spark, table).count() == 3
+    store.write_next_snapshot(spark.range(5), table)
+    assert store.read_current(spark, table).count() == 5
