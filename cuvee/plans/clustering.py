@@ -52,9 +52,19 @@ def threshold_counts(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.threshold_counts(clustered)
 
 
+def _curated(spark: SparkSession, folder: str, keep: tuple[str, ...]) -> DataFrame:
+    """The selected measurements and ``keep`` of each sample's latest load.
+
+    Other columns, long remarks among them, are left out before the shuffle.
+    """
+    needed = tables.wine_samples(spark, folder).select(
+        *dict.fromkeys(("sample_id", "loaded_at", *keep, *S.SELECTED)))
+    return latest_per_key(needed, "sample_id", "loaded_at")
+
+
 def curated_threshold_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Threshold counts over the curated table (latest load of each sample)."""
-    curated = latest_per_key(tables.wine_samples(spark, folder), "sample_id", "loaded_at")
+    curated = _curated(spark, folder, (S.GRADE,))
     clustered, _ = _clustered(spark, folder, curated, keep=(S.GRADE,))
     return evaluation.threshold_counts(clustered, with_total="samples")
 
@@ -501,7 +511,7 @@ def winery_cluster_share_by_month(spark: SparkSession, folder: str) -> DataFrame
     the rows is collapsed inside every task; the shares are taken over the small
     aggregated table.
     """
-    curated = latest_per_key(tables.wine_samples(spark, folder), "sample_id", "loaded_at")
+    curated = _curated(spark, folder, ("winery_code", "measured_at"))
     clustered, _ = _clustered(spark, folder, curated, keep=("winery_code", "measured_at"))
     counts = (clustered.groupBy(F.upper(strip_space(F.col("winery_code"))).alias("winery_code"),
                                 F.trunc(utc_day("measured_at"), "month").alias("month"),

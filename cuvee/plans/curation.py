@@ -53,10 +53,10 @@ def quarantine_invalid_samples(spark: SparkSession, folder: str) -> DataFrame:
 def write_by_grade(df: DataFrame, path: str) -> None:
     """Write every row into the subset folder of its grade value, replacing ``path``.
 
-    Each task writes its own files per grade, so a grade holding a large share of
-    the rows is spread over many tasks instead of landing in one.
+    Rows are first gathered by grade into parts of an even size, so a grade gets as
+    many files as its size needs, and a common grade is still spread over many tasks.
     """
-    df.write.mode("overwrite").partitionBy(S.GRADE).parquet(path)
+    df.hint("rebalance", S.GRADE).write.mode("overwrite").partitionBy(S.GRADE).parquet(path)
 
 
 def read_by_grade(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

@@ -55,3 +55,25 @@ def test_lloyd_pass_prunes_scan_and_aggregates_map_side(spark, small_dir):
     assert "quality" not in schema and "lab_note" not in schema and "citric_acid" not in schema
     assert "IsNotNull(alcohol)" in text
     assert "partial_sum" in text and text.index("partial_sum") > text.index("Exchange")
+
+
+def test_latest_loads_are_picked_from_needed_columns_only(spark, small_dir):
+    from cuvee import schema as S
+
+    curated = clustering._curated(spark, small_dir, (S.GRADE,))
+    assert curated.columns == ["sample_id", "loaded_at", S.GRADE, *S.SELECTED]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        text = plan_text(curated)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "lab_note" not in text
+
+
+def test_grade_export_writes_few_files_for_each_grade(spark, small_dir, tmp_path):
+    from cuvee.sources import tables
+
+    samples = tables.wine_samples(spark, small_dir).repartition(16)
+    curation.write_by_grade(samples, str(tmp_path / "out"))
+    for grade in (tmp_path / "out").glob("quality=*"):
+        assert len(list(grade.glob("*.parquet"))) == 1
