@@ -1,7 +1,8 @@
 """Command line: run the cluster analysis or load lab exports on named inputs.
 
-    python -m cuvee.cli analyse --samples PATH --out DIR [--k 2] [--scaled] [--all-features]
-                                [--on-invalid skip|error]
+    python -m cuvee.cli analyse (--samples PATH | --csv PATH) --out DIR [--k 2]
+                                [--scaling none|mean|range] [--features ph,alcohol,...]
+                                [--score-raw] [--on-invalid skip|error]
     python -m cuvee.cli ingest --lines PATH --out DIR [--check-header]
 
 Submit it with ``spark-submit`` on a cluster; ``--master`` is only for local runs.
@@ -12,6 +13,7 @@ from __future__ import annotations
 import argparse
 import json
 
+from cuvee import schema as S
 from cuvee.session import build_session
 
 
@@ -21,11 +23,17 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
 
     an = sub.add_parser("analyse", help="profile, cluster, project and score a sample table")
-    an.add_argument("--samples", required=True, help="Parquet sample table")
+    source = an.add_mutually_exclusive_group(required=True)
+    source.add_argument("--samples", help="Parquet sample table")
+    source.add_argument("--csv", help="';'-delimited lab export files with a header line")
     an.add_argument("--out", required=True, help="folder for the result tables")
     an.add_argument("--k", type=int, default=2)
-    an.add_argument("--scaled", action="store_true", help="cluster IQR-scaled values")
-    an.add_argument("--all-features", action="store_true", help="use all eleven measurements")
+    an.add_argument("--scaling", choices=("none", "mean", "range"), default="none",
+                    help="cluster raw values, values minus their mean, or divided by their IQR")
+    an.add_argument("--features", default=",".join(S.SELECTED),
+                    help="measurements to cluster on, comma-separated")
+    an.add_argument("--score-raw", action="store_true",
+                    help="measure the silhouette over raw values")
     an.add_argument("--seed", type=int, default=1)
     an.add_argument("--on-invalid", choices=("skip", "error"), default="skip",
                     help="rows with a missing or NaN reading: leave out, or stop")
@@ -38,11 +46,13 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command == "analyse":
-        from cuvee.plans.analysis import Settings, analyse_path
+        from cuvee.plans.analysis import Settings, analyse_csv, analyse_path
 
-        settings = Settings(k=args.k, scale=args.scaled, select_features=not args.all_features,
+        settings = Settings(k=args.k, features=tuple(args.features.split(",")),
+                            scaling=args.scaling, score_raw=args.score_raw,
                             seed=args.seed, on_invalid=args.on_invalid)
-        result = analyse_path(spark, args.samples, settings, args.out)
+        result = (analyse_csv(spark, args.csv, settings, args.out) if args.csv
+                  else analyse_path(spark, args.samples, settings, args.out))
         print(json.dumps({"silhouette": result.silhouette,
                           "centres": [list(c) for c in result.model.centres]}))
     else:

@@ -53,22 +53,3 @@ def nearest(xs: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
     if len(candidates) == 1:
         return candidates[0]
     return F.least(*candidates)
-
-
-# ---------------------------------------------------------------------------
-# The same maths as SQL text. A pass that compares every row with dozens of
-# centres builds its expressions as text, parsed once on the JVM, instead of as
-# thousands of Column objects created one remote call at a time.
-
-
-def double_literal(v: float) -> str:
-    """Exact SQL double literal (shortest round-trip form with a D suffix)."""
-    v = float(v)
-    if v != v or v in (float("inf"), float("-inf")):
-        raise ValueError(f"not a finite number: {v}")
-    return f"({v!r}D)"
-
-
-def squared_distance_sql(names: Sequence[str], centre: Sequence[float]) -> str:
-    return " + ".join(f"({n} - {double_literal(c)}) * ({n} - {double_literal(c)})"
-                      for n, c in zip(names, centre, strict=True))

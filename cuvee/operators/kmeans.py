@@ -4,12 +4,12 @@ Two ways to fit:
 
 * ``fit_fixed_start`` / ``fit_until_stable`` / ``sweep_until_stable``: Lloyd's
   algorithm from given starting centres, which is repeatable whatever the
-  partitioning. Each update is one pass over the rows: the current centres are
-  compiled into the projection as literals, every row picks its nearest centre
-  (ties to the lower id), and a partially aggregated group-by on (run, cluster)
-  returns counts, coordinate sums and squared distances. Only k x d numbers per
-  run come back to the driver, and no join or row shuffle is needed. Several runs
-  (for example one per k of an elbow sweep) share one pass.
+  partitioning. Each update is one pass over the rows: every row meets the current
+  centres in a broadcast join with one row per run, picks the nearest (ties to the
+  lower id), and a partially aggregated group-by on (run, cluster) returns counts,
+  coordinate sums and squared distances. Only k x d numbers per run come back to
+  the driver, and no row is shuffled. Several runs (for example one per k of an
+  elbow sweep, or one per set of measurements) share one pass.
 * ``fit_mllib``: Spark ML's ``KMeans`` (k-means|| seeding), with the clusters
   renumbered in ascending lexicographic order of their centres so that ids do not
   depend on the partitioning.
@@ -28,9 +28,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.functions.vectors import nearest, squared_distance_sql, widened
+from cuvee.functions.vectors import nearest, widened
 
-Centres = tuple[tuple[float, ...], ...]
+Centres = tuple[tuple[float | None, ...], ...]
 
 
 @dataclass(frozen=True)
@@ -136,66 +136,103 @@ class PassStats:
         out = []
         for c, old in enumerate(previous):
             n = self.rows[c]
-            out.append(tuple(s / n for s in self.sums[c]) if n > 0 else tuple(old))
+            out.append(tuple(None if v is None else s / n for s, v in zip(self.sums[c], old))
+                       if n > 0 else tuple(old))
         return tuple(out)
 
 
+# A coordinate farther away than any reading, whose square is still a number.
+FAR = 1e150
+
+
+def _runs_table(spark: SparkSession, tables: dict[str, Sequence[Centres]], k: int,
+                d: int) -> DataFrame:
+    """One row per run with every coordinate as a column, ``{tag}{cluster}_{feature}``.
+
+    A cluster that a run lacks lies ``FAR`` from every row. ``u{feature}`` is 0 where the
+    run leaves the measurement out (a coordinate of None), else 1. Nothing is null, which
+    keeps the generated code small enough for the JVM to compile.
+    """
+    runs = next(iter(tables.values()))
+    rows = [(r, *[float(v is not None) for v in runs[r][0]],
+             *[float(v or 0.0) for centres in tables.values() for c in range(k)
+               for v in (centres[r][c] if c < len(centres[r]) else (FAR,) * d)])
+            for r in range(len(runs))]
+    names = [f"u{i}" for i in range(d)] + [f"{t}{c}_{i}" for t in tables for c in range(k)
+                                           for i in range(d)]
+    return spark.createDataFrame(
+        rows, ", ".join(["run int not null", *[f"{n} double not null" for n in names]]))
+
+
+def nearest_by_run(points: DataFrame, names: Sequence[str], runs: Sequence[Centres],
+                   previous: Sequence[Centres] | None = None) -> DataFrame:
+    """Each row once per run, with the run's nearest ``cluster`` and its distance ``d2``.
+
+    The centres are joined as data (one row per run, so the table is as small as the
+    models), and the generated code stays the same from pass to pass: Spark compiles it
+    once however many updates follow. With ``previous``, ``before`` is the cluster that
+    the row had under those centres.
+    """
+    k = max(len(c) for c in runs)
+    tables = {"c": runs} | ({"p": previous} if previous else {})
+    centres = _runs_table(points.sparkSession, tables, k, len(names))
+    partial = any(v is None for run in runs for v in run[0])
+    kept = [c for c in points.columns if c not in names]
+    spread = points.select(*kept, *[F.coalesce(x, F.lit(float("nan"))).alias(x) for x in names],
+                           F.explode(F.array(*[F.lit(r) for r in range(len(runs))])).alias("run"))
+
+    def distance(tag: str, c: int) -> str:
+        return squared_sum(names, f"{tag}{c}_", partial) + f" AS _{tag}{c}"
+
+    def choice(tag: str) -> tuple[str, str]:
+        ds = [f"_{tag}{c}" for c in range(k)]
+        best = ds[0] if k == 1 else f"least({', '.join(ds)})"
+        return "CASE " + " ".join(f"WHEN {d} = {best} THEN {c}" for c, d in enumerate(ds)) + " END", best
+
+    cluster, d2 = choice("c")
+    before = [f"{choice('p')[0]} AS before"] if previous else []
+    return (spread.join(F.broadcast(centres), "run")
+            .selectExpr(*points.columns, "run", *[distance(t, c) for t in tables for c in range(k)])
+            .selectExpr(*points.columns, "run", f"{cluster} AS cluster", f"{d2} AS d2", *before))
+
+
+def squared_sum(names: Sequence[str], centre: str, partial: bool) -> str:
+    """SQL for the squared distance to the point in columns ``{centre}{feature}``.
+
+    With ``partial``, measurements with weight ``u{feature}`` = 0 are left out.
+    """
+    return " + ".join((f"u{i} * " if partial else "") + f"({x} - {centre}{i}) * ({x} - {centre}{i})"
+                      for i, x in enumerate(names))
+
+
 def _pass_frame(points: DataFrame, features: Sequence[str], runs: Sequence[Centres],
-                previous: Sequence[Centres | None] | None = None) -> DataFrame:
-    """Per (run, cluster): rows, cost, changed and coordinate sums (see below).
+                previous: Sequence[Centres] | None = None) -> DataFrame:
+    """Per (run, cluster): rows, cost, changed rows and coordinate sums.
 
-    Every row emits one (run, cluster, d2, changed) entry per run; the entries are
-    exploded and aggregated by (run, cluster), so the aggregate stays small (d + 3
-    sums) however many runs and clusters share the pass, and partial aggregation
-    shuffles at most the number of clusters per task.
+    Partial aggregation shuffles at most the number of clusters per task.
     """
     names = [f"x{i}" for i in range(len(features))]
-    # Distances first, as plain columns; the choice of cluster reads each one
-    # twice, so Catalyst keeps this projection apart and the generated code of
-    # both steps stays small however many runs share the pass.
-    dist_cols, entries = [], []
-
-    def choice(tag: str, centres: Centres) -> tuple[str, str]:
-        ds = []
-        for c, centre in enumerate(centres):
-            dist_cols.append(f"{squared_distance_sql(names, centre)} AS {tag}_{c}")
-            ds.append(f"{tag}_{c}")
-        best = ds[0] if len(ds) == 1 else f"least({', '.join(ds)})"
-        cluster = "CASE " + " ".join(f"WHEN {d} = {best} THEN {c}" for c, d in enumerate(ds))
-        return cluster + " END", best
-
-    for r, centres in enumerate(runs):
-        cluster, d2 = choice(f"d{r}", centres)
-        prev = previous[r] if previous else None
-        changed = "0"
-        if prev is not None:
-            before, _ = choice(f"p{r}", prev)
-            changed = f"CAST(({before}) <> ({cluster}) AS INT)"
-        entries.append(f"named_struct('run', {r}, 'cluster', {cluster}, 'd2', {d2}, "
-                       f"'changed', {changed})")
     base = points.select(*[x.alias(n) for x, n in zip(widened(features), names)])
-    dists = base.selectExpr(*names, *dist_cols)
-    assigned = dists.selectExpr(*names, f"explode(array({', '.join(entries)})) AS e")
-    return (assigned.groupBy(F.col("e.run").alias("run"), F.col("e.cluster").alias("cluster"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("e.d2").alias("cost"),
-                 F.sum("e.changed").alias("changed"),
+    changed = F.count_if(F.col("before") != F.col("cluster")) if previous else F.lit(None)
+    return (nearest_by_run(base, names, runs, previous).groupBy("run", "cluster")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("d2").alias("cost"),
+                 changed.alias("changed"),
                  *[F.sum(n).alias(f"s{i}") for i, n in enumerate(names)]))
 
 
 def _lloyd_pass(points: DataFrame, features: Sequence[str], runs: Sequence[Centres],
-                previous: Sequence[Centres | None] | None = None) -> list[PassStats]:
+                previous: Sequence[Centres] | None = None) -> list[PassStats]:
     """Assign rows under each run's centres and aggregate per cluster, in one job."""
-    names = features
     stats = _pass_frame(points, features, runs, previous).collect()
-    out = [PassStats([0] * len(c), [[0.0] * len(names) for _ in c], [0.0] * len(c),
-                     0 if previous and previous[r] is not None else None)
-           for r, c in enumerate(runs)]
+    out = [PassStats([0] * len(c), [[0.0] * len(features) for _ in c], [0.0] * len(c),
+                     0 if previous else None)
+           for c in runs]
     for row in stats:
         st, c = out[row["run"]], row["cluster"]
         st.rows[c] = int(row["n"])
         st.cost[c] = float(row["cost"])
-        st.sums[c] = [float(row[f"s{i}"]) for i in range(len(names))]
-        if st.changed is not None:
+        st.sums[c] = [float(row[f"s{i}"]) for i in range(len(features))]
+        if previous:
             st.changed += int(row["changed"])
     return out
 
@@ -254,25 +291,48 @@ def sweep_until_stable(points: DataFrame, starts: Sequence[KMeansModel],
     if any(s.features != features for s in starts):
         raise ValueError("all starts must use the same features")
     current: list[Centres] = [s.centres for s in starts]
-    previous: list[Centres | None] = [None] * len(starts)
+    previous: list[Centres] = []     # empty before the first update
     updates = [0] * len(starts)
     done: dict[int, FitResult] = {}
     while len(done) < len(starts):
         active = [r for r in range(len(starts)) if r not in done]
         stats = _lloyd_pass(points, features, [current[r] for r in active],
-                            [previous[r] for r in active])
+                            [previous[r] for r in active] if previous else None)
+        last, current = current, list(current)
         for r, st in zip(active, stats):
             stable = st.changed is not None and st.changed == 0
             if stable or updates[r] >= max_updates:
                 done[r] = FitResult(KMeansModel(features, current[r]), st.rows, st.cost,
                                     updates[r])
                 continue
-            previous[r] = current[r]
             current[r] = st.means(current[r])
             updates[r] += 1
+        previous = last
     return [done[r] for r in range(len(starts))]
 
 
+def fit_runs(points: DataFrame, starts: Sequence[KMeansModel], updates: int = 5
+             ) -> list[KMeansModel]:
+    """``updates`` Lloyd updates of several runs at once, each over its own features.
+
+    All runs share every pass over the rows. A run may leave out some of the features of
+    ``points``, whose columns are the features of all runs together.
+    """
+    features = tuple(points.columns)
+    runs = [aligned_centres(s, features) for s in starts]
+    for _ in range(updates):
+        runs = [st.means(c) for st, c in zip(_lloyd_pass(points, features, runs), runs)]
+    return [KMeansModel(s.features, tuple(tuple(c[features.index(f)] for f in s.features)
+                                          for c in run))
+            for s, run in zip(starts, runs)]
+
+
+def aligned_centres(model: KMeansModel, features: Sequence[str]) -> Centres:
+    """The centres over ``features``, with None where the model leaves one out."""
+    return tuple(tuple(c[model.features.index(f)] if f in model.features else None
+                       for f in features) for c in model.centres)
+
+
 def fit_until_stable(points: DataFrame, start: KMeansModel,
                      max_updates: int = 20) -> FitResult:
     return sweep_until_stable(points, [start], max_updates)[0]
@@ -280,7 +340,13 @@ def fit_until_stable(points: DataFrame, start: KMeansModel,
 
 def assignment_stats(points: DataFrame, model: KMeansModel) -> PassStats:
     """Rows, coordinate sums and cost per cluster of one assignment."""
-    return _lloyd_pass(points, model.features, [model.centres])[0]
+    return assignment_stats_by_run(points, model.features, [model.centres])[0]
+
+
+def assignment_stats_by_run(points: DataFrame, features: Sequence[str],
+                            runs: Sequence[Centres]) -> list[PassStats]:
+    """The same for several runs, in one pass over the rows."""
+    return _lloyd_pass(points, features, runs)
 
 
 # ---------------------------------------------------------------------------

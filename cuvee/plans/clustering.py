@@ -16,7 +16,6 @@ from cuvee.functions.predicates import is_reading
 from cuvee.functions.text import strip_space, utc_day
 from cuvee.operators import evaluation
 from cuvee.operators.curation import latest_per_key
-from cuvee.operators.joins import lookup_join
 from cuvee.operators.kmeans import (
     KMeansModel,
     fit_fixed_start,
@@ -26,7 +25,7 @@ from cuvee.operators.kmeans import (
 )
 from cuvee.operators.scaling import fit_robust
 from cuvee.plans import sql_blocks as Q
-from cuvee.plans.common import RAW7_K2, fixed_start_fit, usable
+from cuvee.plans.common import RAW7_K2, fixed_start_fit, usable, written
 from cuvee.sources import tables
 
 KEYS = ("sample_id", "loaded_at", S.GRADE)
@@ -59,7 +58,7 @@ def _curated(spark: SparkSession, folder: str, keep: tuple[str, ...]) -> DataFra
     """
     needed = tables.wine_samples(spark, folder).select(
         *dict.fromkeys(("sample_id", "loaded_at", *keep, *S.SELECTED)))
-    return latest_per_key(needed, "sample_id", "loaded_at")
+    return written(latest_per_key(needed, "sample_id", "loaded_at"), "curated")
 
 
 def curated_threshold_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +157,7 @@ def cluster_style_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Clustered rows with each cluster's display colour and label attached."""
     clustered, _ = _clustered(spark, folder, keep=("sample_id", "loaded_at"))
     styles = tables.cluster_styles(spark, folder).select("cluster", "colour", "label")
-    joined = lookup_join(clustered, styles, "cluster")
+    joined = clustered.join(styles, "cluster", "left")
     return joined.select("sample_id", "loaded_at", "cluster", "colour", "label")
 
 
@@ -513,6 +512,11 @@ def winery_cluster_share_by_month(spark: SparkSession, folder: str) -> DataFrame
     """
     curated = _curated(spark, folder, ("winery_code", "measured_at"))
     clustered, _ = _clustered(spark, folder, curated, keep=("winery_code", "measured_at"))
+    return monthly_shares(clustered)
+
+
+def monthly_shares(clustered: DataFrame) -> DataFrame:
+    """Samples of each winery, measurement month and cluster, and their share of the month."""
     counts = (clustered.groupBy(F.upper(strip_space(F.col("winery_code"))).alias("winery_code"),
                                 F.trunc(utc_day("measured_at"), "month").alias("month"),
                                 "cluster")

@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cuvee import schema as S
 from cuvee.functions.predicates import all_readings
 from cuvee.operators.kmeans import FitResult, fit_fixed_start, persisted, start_model
+from cuvee.session import new_run_dir
 from cuvee.sources import tables
 
 # Name of the starting-centre set for two clusters over the seven raw measurements.
 RAW7_K2 = "raw7_k2"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, for several readers."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def usable(df: DataFrame, features: Sequence[str] = S.SELECTED) -> DataFrame:
     """Rows whose ``features`` are all numbers (neither null nor NaN)."""
     return df.where(all_readings(features))

@@ -60,7 +60,7 @@ def mean_center(spark: SparkSession, folder: str) -> DataFrame:
     """Selected measurements minus their means over usable rows; no division."""
     rows = usable(tables.wine_samples(spark, folder))
     model = fit_mean(rows, S.SELECTED)
-    return rows.select("sample_id", "loaded_at", F.array(*model.centred()).alias("centred"))
+    return rows.select("sample_id", "loaded_at", F.array(*model.scaled()).alias("centred"))
 
 
 def feature_covariance(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,15 @@ its checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cuvee import schema as S
+from cuvee.operators.kmeans import KMeansModel
 from cuvee.plans import clustering, curation, exports, profile
 from cuvee.plans import sql_blocks as Q
-from cuvee.plans.common import RAW7_K2, fixed_start_fit
+from cuvee.plans.common import RAW7_K2, fixed_start_fit, usable
 from cuvee.session import new_run_dir
 from cuvee.sources import tables
 from cuvee.streaming import jobs
@@ -56,6 +59,29 @@ def stream_cluster_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
                                      _paths(spark, "stream_share"))
 
 
+def stream_winery_cluster_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each winery's monthly cluster shares, current after every load that streams in."""
+    def fit():
+        curated = clustering._curated(spark, folder, ())
+        return fixed_start_fit(spark, folder, curated).model
+
+    return winery_cluster_share(spark, tables.table_path(folder, S.SAMPLE_TABLE), fit,
+                                _paths(spark, "stream_winery_share"))
+
+
+def winery_cluster_share(spark: SparkSession, source: str, fit: Callable[[], KMeansModel],
+                         paths: jobs.StreamPaths, max_files_per_trigger: int | None = None
+                         ) -> DataFrame:
+    """The shares over the streamed curated table, under the job's first model.
+
+    A later load of a sample replaces its earlier one in the curated table, so its old
+    winery, month and cluster no longer count.
+    """
+    model = jobs.first_model(spark, paths, S.SELECTED, fit)
+    curated = jobs.curated_upsert(spark, source, paths, max_files_per_trigger)
+    return clustering.monthly_shares(model.assign(usable(curated)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL: the final results equal the batch results.
 
@@ -63,6 +89,7 @@ STREAM_GRADE_COUNTS_SQL = profile.GRADE_COUNTS_SQL
 STREAM_CURATED_UPSERT_SQL = curation.UPSERT_CURATED_SAMPLES_SQL
 STREAM_INGEST_LAB_EXPORTS_SQL = exports.INGEST_LAB_EXPORTS_SQL
 STREAM_SCORE_INCOMING_SQL = clustering.SCORE_INCOMING_SAMPLES_SQL
+STREAM_WINERY_CLUSTER_SHARE_SQL = clustering.WINERY_CLUSTER_SHARE_BY_MONTH_SQL
 
 _D = len(S.SELECTED)
 

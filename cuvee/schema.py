@@ -52,6 +52,7 @@ EXPORT_VALUES: tuple[str, ...] = MEASUREMENTS + (GRADE,)
 
 SAMPLE_TABLE = "wine_samples"
 INCOMING_TABLE = "incoming_samples"
+TASTING_TABLE = "tasting_results"
 LINES_TABLE = "sample_lines"
 CENTRES_TABLE = "start_centres"
 STYLES_TABLE = "cluster_styles"

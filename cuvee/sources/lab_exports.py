@@ -7,9 +7,9 @@ trimming. Fields bind by position to the eleven measurements and the grade;
 header names are not compared unless header checking is asked for.
 
 Everything is column expressions over the lines plus one join to the per-file
-header table. That table has one row per file and is broadcast only after its
-size is checked, so a file holding a large share of all lines never has to fit
-in one task, as it would with a per-file window.
+header table. Spark broadcasts that table if its bytes allow; otherwise adaptive
+execution splits a file holding a large share of all lines over several tasks,
+which a per-file window could not.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cuvee import schema as S
 from cuvee.functions.text import strip_space
-from cuvee.operators.joins import lookup_join
 
 # A plain decimal number: optional sign, digits with at most one point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -49,7 +48,7 @@ def with_headers(lines: DataFrame) -> DataFrame:
     """Deduplicated non-header lines with their file's header (null when missing)."""
     unique = distinct_lines(lines)
     body = unique.where(F.col("line_no") != 1)
-    return lookup_join(body, file_headers(unique), "file_name", "left")
+    return body.join(file_headers(unique), "file_name", "left")
 
 
 def drop_non_data(joined: DataFrame) -> DataFrame:

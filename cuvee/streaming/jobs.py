@@ -14,6 +14,7 @@ results; both must be on shared storage on a cluster.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -146,13 +147,27 @@ def _scored(incoming: DataFrame, model: KMeansModel) -> DataFrame:
         F.when(ok, F.sqrt(near.getField("d2"))).alias("distance"))
 
 
+def first_model(spark: SparkSession, paths: StreamPaths, features: Sequence[str],
+                fit: Callable[[], KMeansModel]) -> KMeansModel:
+    """The model that the job started with; ``fit`` is called only on its first run.
+
+    It is kept beside the checkpoint as one file, which appears whole or not at all, so
+    a restarted job never mixes two models in its output.
+    """
+    kept = f"{paths.root}/model"
+    if not store.glob_matches(spark, f"{kept}/*.parquet"):
+        fit().to_table(spark).coalesce(1).write.mode("append").parquet(kept)
+    return KMeansModel.from_table(spark.read.parquet(kept), features)
+
+
 def score_incoming(spark: SparkSession, source: str, model: KMeansModel, paths: StreamPaths,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Each new sample scored once against ``model``, as samples arrive.
 
     Deliveries are deduplicated on sample_id with streaming state, and scores go
-    to Spark's exactly-once Parquet sink.
+    to Spark's exactly-once Parquet sink. A restarted job keeps its first model.
     """
+    model = first_model(spark, paths, model.features, lambda: model)
     incoming = read_stream(spark, source, INCOMING_SCHEMA, max_files_per_trigger)
     scored = _scored(incoming.dropDuplicates(["sample_id"]), model).drop("measured_at")
     run_until_caught_up(scored.writeStream.outputMode("append").format("parquet")
@@ -167,7 +182,9 @@ def cluster_share_by_day(spark: SparkSession, source: str, model: KMeansModel,
 
     Each sample counts once however often it is delivered; a late sample is
     counted in its own day. Samples with a missing or NaN measurement are left out.
+    A restarted job keeps its first model.
     """
+    model = first_model(spark, paths, model.features, lambda: model)
     incoming = read_stream(spark, source, INCOMING_SCHEMA, max_files_per_trigger)
     scored = _scored(incoming.dropDuplicates(["sample_id"]), model)
     counts = (scored.where(F.col("cluster").isNotNull())

@@ -13,7 +13,7 @@ import pytest
 from cuvee.session import build_session
 
 TABLES = ("wine_samples", "incoming_samples", "sample_lines", "start_centres",
-          "cluster_styles")
+          "cluster_styles", "tasting_results")
 
 
 def data_root() -> str:

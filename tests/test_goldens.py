@@ -51,7 +51,7 @@ def test_mean_centring(spark):
                                "x double, c double")
     m = fit_mean(df, ["x", "c"])
     assert m.means == (16.0, 5.0)
-    assert tuple(df.limit(1).select(*m.centred()).collect()[0]) == (-15.0, 0.0)
+    assert tuple(df.limit(1).select(*m.scaled()).collect()[0]) == (-15.0, 0.0)
 
 
 def test_kmeans_two_groups_and_silhouette(spark):

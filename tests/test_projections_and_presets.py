@@ -131,7 +131,7 @@ def test_scaled_preset_and_assign_are_near_their_means(spark, sf_dir):
             pts = pts / np.where(ranges == 0, np.inf, ranges)
         lab = np.array([r["cluster"] for r in result])
         means = np.array([pts[lab == j].mean(0) for j in range(2)])
-        assert list(means[0]) <= list(means[1]) or scaled
+        assert list(means[0]) <= list(means[1])
         near = ((pts[:, None, :] - means[None]) ** 2).sum(-1).argmin(1)
         # each row is nearer its own cluster's mean than the other's, bar 0.1 % of rows
         assert (near != lab).mean() <= 0.001

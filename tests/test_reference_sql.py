@@ -59,6 +59,7 @@ CASES = [
     (streams.stream_ingest_lab_exports, streams.STREAM_INGEST_LAB_EXPORTS_SQL),
     (streams.stream_score_incoming, streams.STREAM_SCORE_INCOMING_SQL),
     (streams.stream_cluster_share_by_day, streams.STREAM_CLUSTER_SHARE_BY_DAY_SQL),
+    (streams.stream_winery_cluster_share, streams.STREAM_WINERY_CLUSTER_SHARE_SQL),
 ]
 
 # A cross-section run again on the deliberately dirty copy of the tables.
