@@ -85,6 +85,20 @@ class Components:
                 for i, f in enumerate(self.features)]
         return spark.createDataFrame(rows, "component int, feature string, loading double")
 
+    def to_model_table(self, spark: SparkSession) -> DataFrame:
+        """Everything needed to score other rows: one row per feature, in order."""
+        rows = [(i, f, self.means[i], self.eigenvalues[i], [float(v) for v in self.loadings[i]])
+                for i, f in enumerate(self.features)]
+        return spark.createDataFrame(rows, "position int, feature string, mean double, "
+                                           "eigenvalue double, loadings array<double>")
+
+    @classmethod
+    def from_model_table(cls, table: DataFrame) -> Components:
+        """The components that ``to_model_table`` wrote."""
+        rows = sorted(table.collect(), key=lambda r: r["position"])
+        return cls(tuple(r["feature"] for r in rows), tuple(r["eigenvalue"] for r in rows),
+                   np.array([r["loadings"] for r in rows]), tuple(r["mean"] for r in rows))
+
 
 def components_of(cov: Covariance, p: int) -> Components:
     values, vectors = np.linalg.eigh(cov.matrix)

@@ -26,6 +26,7 @@ from cuvee.operators.kmeans import (
 from cuvee.operators.scaling import fit_robust
 from cuvee.plans import sql_blocks as Q
 from cuvee.plans.common import RAW7_K2, fixed_start_fit, usable, written
+from cuvee.session import new_run_dir
 from cuvee.sources import tables
 
 KEYS = ("sample_id", "loaded_at", S.GRADE)
@@ -190,14 +191,19 @@ def silhouette_scaled_fit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(scaled, raw)], "scaled_space double, raw_space double")
 
 
-def score_incoming_samples(spark: SparkSession, folder: str) -> DataFrame:
+def score_incoming_samples(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Nearest cluster of each new sample under the fixed-start model.
 
     Repeated deliveries of a sample are identical, so one row per sample_id is
     kept; samples with a missing or NaN measurement get null cluster and distance.
+    ``out`` (a new folder by default) keeps the model's centres and the scores.
     """
-    fit = fixed_start_fit(spark, folder)
-    return score_rows(fit.model, tables.distinct_incoming(spark, folder, S.SELECTED))
+    out = out or new_run_dir(spark, "incoming_scores")
+    model = fixed_start_fit(spark, folder).model
+    model.to_table(spark).write.parquet(f"{out}/centres")
+    scores = score_rows(model, tables.distinct_incoming(spark, folder, S.SELECTED))
+    scores.write.parquet(f"{out}/scores")
+    return spark.read.schema(scores.schema).parquet(f"{out}/scores")
 
 
 def score_rows(model: KMeansModel, rows: DataFrame) -> DataFrame:

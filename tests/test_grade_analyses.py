@@ -192,3 +192,20 @@ def test_csv_files_are_analysed_from_the_command_line(spark, tmp_path, monkeypat
     counts = spark.read.parquet(f"{out}/threshold_counts").collect()[0]
     assert tuple(counts) == (20, 0, 0, 20)
     assert spark.read.parquet(f"{out}/points_2d").columns == ["pc1", "pc2", "cluster", "band"]
+
+
+def test_stored_models_score_alike(spark, small_dir, tmp_path):
+    from cuvee.operators.pca import Components, fit_pca
+    from cuvee.operators.scaling import MeanCentre, RobustStats, fit_mean, fit_robust
+    from cuvee.plans.common import usable
+
+    rows = usable(tables.wine_samples(spark, small_dir)).select(*S.SELECTED)
+    pcs, scaler, mean = fit_pca(rows, S.SELECTED), fit_robust(rows, S.SELECTED), fit_mean(rows, S.SELECTED)
+    pcs.to_model_table(spark).write.parquet(f"{tmp_path}/components")
+    scaler.to_table(spark).write.parquet(f"{tmp_path}/scaler")
+    mean.to_table(spark).write.parquet(f"{tmp_path}/mean")
+    again = Components.from_model_table(spark.read.parquet(f"{tmp_path}/components"))
+    assert (again.features, again.eigenvalues, again.means) == (pcs.features, pcs.eigenvalues, pcs.means)
+    assert (again.loadings == pcs.loadings).all()
+    assert RobustStats.from_table(spark.read.parquet(f"{tmp_path}/scaler"), S.SELECTED) == scaler
+    assert MeanCentre.from_table(spark.read.parquet(f"{tmp_path}/mean"), S.SELECTED) == mean
