@@ -153,6 +153,18 @@ def test_url_lists_judge_by_the_entries_of_the_day(spark):
     assert got == {i: c[2] for i, c in enumerate(cases)}
 
 
+def test_url_entries_cover_hosts_below_and_paths_of_any_depth(spark):
+    day = dt.datetime(2024, 1, 1)
+    events = spark.createDataFrame([("l", e, a, day) for e, a in [
+        ("a.org/x/y/z", "block"), ("b.org", "block"), ("b.org/en", "allow"), ("c.b.org/en/bad/", "block"),
+        ("D.org/Docs", "block")]], "list string, entry string, action string, at timestamp")
+    cases = {"http://a.org/x/y/z/1": True, "http://a.org/x/y": False, "http://blog.b.org/en/1": False,
+             "http://blog.b.org/de": True, "http://c.b.org/en/bad": True, "http://d.org/Docs/1": True,
+             "http://d.org/docs": False}
+    pages = spark.createDataFrame([(u, day) for u in cases], "url string, fetched_at timestamp")
+    assert {r.url: r.blocked for r in url_lists.judge_captures(pages, events).collect()} == cases
+
+
 def test_language_and_quality_learn(spark):
     # Two invented languages; bad texts repeat symbols.
     a, b = ["tala miru sona pelo", "miru tala keno"], ["grux vont schrap", "vont krall grux dorf"]
