@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +83,9 @@ class PieceEncoder:
     def encode(self, text: str | None) -> bytes:
         text = text or ""
         if "<|" not in text and "\u03a3" not in text:  # markers, and a letter with two small forms
-            text = text.lower()
+            small = normalize("NFC", text).lower()
+            if is_normalized("NFC", small):     # else some letters compose only in lower case
+                text = small
         if len(self.pieces) > MOST_PIECES:
             self.pieces = _Pieces(self.tokenizer, self.kind)
         return b"".join(map(self.pieces.__getitem__, text.replace("\n", " ").split(" ")))

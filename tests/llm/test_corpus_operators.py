@@ -18,7 +18,8 @@ from cuvee.llm import (chat, fingerprints, language, mixing, neighbours, packing
 # Made-up texts: null, empty, blank, one word, copies, near copies and a long one.
 WORDS = [f"w{i % 97}x{i * 7 % 31}" for i in range(4000)]
 TEXTS = [None, "", " \t\n", "One", " ".join(WORDS[:60]), " ".join(WORDS[:60]),
-         " ".join([*WORDS[:59], "changed"]), " ".join(WORDS), "a b c d e f g", "<|endoftext|> İx, Σας."]
+         " ".join([*WORDS[:59], "changed"]), " ".join(WORDS), "a b c d e f g", "<|endoftext|> İx, Σας.",
+         "H\u0331ayy T\u0308a, J\u030c. W\u030a I\u0327\u0307 E\u0301t"]    # capitals with combining marks
 
 
 @pytest.fixture(scope="module")
