@@ -185,6 +185,14 @@ def test_language_and_quality_learn(spark):
     assert language.identify(table, language.fit_dictionaries(nothing)).first().lang_pred == "und"
 
 
+def test_short_texts_of_no_known_language_are_rejected():
+    # Invented languages.
+    known = language.Classifier({"a": b"tala miru sona pelo keno", "b": b"grux vont schrap krall dorf"})
+    assert known.classify("Miru sona pelo.")[::2] == ("a", False)
+    assert known.classify("Vont schrap krall.")[::2] == ("b", False)
+    assert known.classify("\u0436\u0443\u043a \u0431\u0435\u0436\u0438\u0442")[1:] == (0.0, True)
+
+
 @pytest.fixture(scope="module")
 def word_file():
     if "TOKENIZER_DIR" not in os.environ:
