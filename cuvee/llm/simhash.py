@@ -132,16 +132,20 @@ def _link_sorted(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator[p
         yield links(*(np.concatenate(c) for c in zip(*held)))
 
 
-def simhash_documents(docs: DataFrame, text: str = "text", size: int = SHINGLE) -> DataFrame:
-    """(doc_id, print) with the 64-bit fingerprint as a signed long."""
+def simhash_documents(docs: DataFrame, text: str = "text", size: int = SHINGLE,
+                      name: str = "doc_id") -> DataFrame:
+    """The rows' names and ``print``, the 64-bit fingerprint as a signed long."""
+    named = docs.select(name, text)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
             prints = np.array([simhash(t.as_py(), size) for t in texts], "<u8").view("<i8")
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)],
-                                             ["doc_id", "print"])
+                                             [name, "print"])
 
-    return bound_batches(docs.select("doc_id", text)).mapInArrow(run, "doc_id bigint, print bigint")
+    schema = named.select(name, F.lit(0).cast("long").alias("print")).schema
+    return bound_batches(named).mapInArrow(run, schema)
 
 
 def link_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
@@ -156,16 +160,20 @@ def link_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
             .mapInArrow(lambda batches: _link_sorted(batches, distance), "a bigint, b bigint"))
 
 
+def _rooted(prints: DataFrame, name: str, distance: int) -> DataFrame:
+    """(print, first, root): each fingerprint's least name and the root of its group."""
+    roots = connected_components(link_fingerprints(prints, distance))
+    firsts = prints.groupBy("print").agg(F.min(name).alias("first"))
+    return firsts.join(roots, firsts["print"] == roots["vertex"], "left").select(
+        "print", "first", F.coalesce("root", "print").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE,
                     distance: int = DISTANCE) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id, the group's least doc_id."""
     scratch = Scratch(docs.sparkSession, "simhash")
     prints = scratch.keep(simhash_documents(docs, text, size), "prints")
-    links = link_fingerprints(prints, distance)
-    roots = connected_components(links)
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    rooted = firsts.join(roots, firsts["print"] == roots["vertex"], "left").select(
-        "print", "first", F.coalesce("root", "print").alias("root"))
+    rooted = _rooted(prints, "doc_id", distance)
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     member = scratch.keep(rooted.join(groups, "root").select("print", "component_id"), "members")
     return prints.join(member, "print").select(
@@ -174,12 +182,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE,
 
 def keep_one(docs: DataFrame, text: str = "text", size: int = SHINGLE,
              distance: int = DISTANCE) -> DataFrame:
-    """One document of each near-duplicate group, that with the least doc_id.
+    """One row of each near-duplicate group, that with the least doc_id.
 
-    Of several rows with that doc_id in one group, one stays. A null doc_id can't stand for
-    a group, so its rows stay.
+    Rows are told apart by doc_id and a hash of the text, so different texts under one doc_id
+    are different documents. A row without a doc_id stays only if no row of its group has one.
     """
-    firsts = (near_duplicates(docs, text, size, distance).where("doc_id = component_id")
-              .select("doc_id").distinct())
-    named = docs.join(firsts, "doc_id", "left_semi")
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    scratch = Scratch(docs.sparkSession, "simhash")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"),
+                   F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(text).alias("hash"))
+    prints = scratch.keep(simhash_documents(docs.select(row.alias("row"), text), text, size, "row"),
+                          "prints")
+    firsts = _rooted(prints, "row", distance).groupBy("root").agg(F.min("first").alias("first"))
+    key = ["_unnamed", "_id", "_hash"]
+    kept = firsts.select("first.*").toDF(*key)
+    named = docs.withColumns({k: row[k[1:]] for k in key})
+    return named.join(kept, key, "left_semi").dropDuplicates(key).drop(*key)

@@ -78,6 +78,14 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_doc_id(spark):
+    a, b, c, d = (" ".join(WORDS[i:i + 60]) for i in (0, 100, 200, 300))
+    rows = [(1, a), (2, b), (2, a), (2, b), (None, b), (None, c), (None, c), (None, d), (3, d)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in simhash.keep_one(table).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (None, c), (3, d)], key=str)
+
+
 def test_large_buckets_are_linked_without_loss(monkeypatch):
     draw = np.random.default_rng(3)
     centre = draw.integers(0, 2 ** 63, 20, dtype=np.uint64)
