@@ -12,8 +12,9 @@ meet the shards in blocks, so neither a task nor the driver holds all of either.
 
 Defined cases: vectors that are null, empty, all zero or hold a null or non-finite component
 take no part; vectors are compared only with vectors of as many components; a row is never
-its own neighbour, though copies of it are; with fewer than k others, all are returned;
-equal scores go to the smaller id.
+its own neighbour, though copies of it under other ids are; with fewer than k others, all are
+returned; equal scores go to the smaller id. Rows of one id count once, with the least of
+their usable vectors (compared component by component); rows without an id take no part.
 """
 
 from __future__ import annotations
@@ -152,6 +153,12 @@ def usable(vector: Column) -> Column:
     return F.coalesce(sound & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def one_of_each_id(vectors: DataFrame) -> DataFrame:
+    """(id, vector) with one usable vector for each id."""
+    return (vectors.where(F.col("id").isNotNull() & usable(F.col("vector")))
+            .groupBy("id").agg(F.min("vector").alias("vector")))
+
+
 def build_index(vectors: DataFrame, shards: int) -> DataFrame:
     """The graphs of all shards as rows of ``INDEX``, from (id, vector)."""
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -202,7 +209,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard: int = SH
     Both inputs are (id, vector); a vector with the query's own id is left out.
     """
     scratch = Scratch(vectors.sparkSession, "neighbours")
-    vectors, queries = vectors.where(usable(F.col("vector"))), queries.where(usable(F.col("vector")))
+    vectors = scratch.keep(one_of_each_id(vectors), "vectors")
+    queries = scratch.keep(one_of_each_id(queries), "queries")
     shards = max(1, -(-vectors.count() // shard))
     blocks = max(1, -(-queries.count() // QUERIES))
     index = scratch.keep(build_index(vectors, shards), "index")

@@ -132,6 +132,17 @@ def test_neighbours_reach_brute_force(spark):
     assert neighbours.nearest(few, few, 10).count() == 6
 
 
+def test_repeated_vectors_take_no_places(spark):
+    draw = np.random.default_rng(6)
+    rows = [(i, p.tolist()) for i, p in enumerate(draw.normal(size=(60, 8)))]
+    once = spark.createDataFrame(rows, "id bigint, vector array<float>")
+    other = spark.createDataFrame([(5, [99.0] * 8)], once.schema)      # a greater vector of a known id
+    twice = once.union(once).union(other)
+    want = sorted(neighbours.nearest(once, once.where("id < 9"), 10).collect())
+    assert len(want) == 90
+    assert sorted(neighbours.nearest(twice, twice.where("id < 9"), 10).collect()) == want
+
+
 def test_chat_reads_back_and_finds_faults(spark):
     # Invented turns, some of which try to forge markers or hold the escape character.
     turns = [(1, 0, "user", "a\\p<|im_end|>"), (1, 1, "assistant", "<|im_start|>\\s\n"),
