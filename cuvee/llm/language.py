@@ -5,8 +5,9 @@ the language whose dictionary compresses it smallest. The margin to the runner-u
 the certainty: texts whose margin is too narrow for their length are rejected, as are texts
 without a letter and those that two languages compress equally well.
 
-Texts are compared in lower case. Dictionaries are fitted on a bounded sample: about ``SAMPLE`` labelled documents for each
-language, chosen by a hash of doc_id, joined up to ``DICTIONARY`` bytes. Whole texts are
+Texts are compared in lower case. Dictionaries are fitted on a bounded sample: about
+``SAMPLE`` labelled documents for each language, chosen by a hash of doc_id, joined up to
+``DICTIONARY`` bytes. Of a long document a piece enters, chosen by the hash too. Whole texts are
 classified, in blocks, so that a long text cannot become its own dictionary.
 
 Defined cases: null, empty and letterless texts are ``und`` with score 0 and rejected; equal
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from cuvee.llm.storage import bound_batches
 
 SAMPLE = 150
-LONGEST = 20_000        # characters; longer documents don't enter the sample
+LONGEST = 20_000        # characters of a document that enter the sample
 DICTIONARY = 64 * 1024
 BLOCK = 8192
 LEVEL = 6               # finds short matches, which lower levels miss
@@ -43,16 +44,18 @@ LETTER = re.compile(r"[^\W\d_]")
 def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang"
                      ) -> dict[str, bytes]:
     """A dictionary for each language of the labelled rows, commonest language first."""
-    rows = labelled.where(F.col(lang).isNotNull() & (F.length(text) <= LONGEST)
-                          & F.col(text).rlike(r"\p{L}"))
+    rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     counts = rows.groupBy(lang).count().orderBy(F.desc("count"), lang).collect()
     if not counts:
         return {}
     share = F.create_map(*[F.lit(x) for r in counts for x in (r[lang], SAMPLE / r["count"])])
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("dictionary")), 11) / F.lit(2.0 ** 53)
+    spare = F.greatest(F.length(text) - LONGEST, F.lit(0))
+    start = F.pmod(F.xxhash64("doc_id", F.lit("piece")), spare + 1).cast("int") + 1
+    piece = F.substring(text, start, LONGEST).alias("piece")
     drawn: dict[str, list[tuple[float, str]]] = {r[lang]: [] for r in counts}
-    for r in rows.where(draw < share[F.col(lang)]).select(lang, text, draw.alias("d")).collect():
-        drawn[r[lang]].append((r["d"], r[text]))
+    for r in rows.where(draw < share[F.col(lang)]).select(lang, piece, draw.alias("d")).collect():
+        drawn[r[lang]].append((r["d"], r["piece"]))
     return {name: "\n".join(t for _, t in sorted(texts)).lower().encode()[:DICTIONARY]
             for name, texts in drawn.items() if texts}
 

@@ -204,6 +204,14 @@ def test_language_and_quality_learn(spark):
     assert language.identify(table, language.fit_dictionaries(nothing)).first().lang_pred == "und"
 
 
+def test_languages_of_long_documents_only_are_learned(spark):
+    # Invented languages; the second has only texts as long as a book.
+    rows = [(1, "tala miru sona pelo keno", "a"), (2, "grux vont schrap krall dorf " * 2000, "b")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    known = language.fit_dictionaries(table)
+    assert language.Classifier(known).classify("Vont schrap krall.")[::2] == ("b", False)
+
+
 def test_short_texts_of_no_known_language_are_rejected():
     # Invented languages.
     known = language.Classifier({"a": b"tala miru sona pelo keno", "b": b"grux vont schrap krall dorf"})
