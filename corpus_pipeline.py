@@ -2,14 +2,17 @@
 
 Each stage is a function (spark, docs, folder) that returns a DataFrame; its result is
 written as Parquet and read back as the next stage's documents. All stages but the last
-return the columns of the documents table.
+return the columns of the documents table. A filter that finds nothing to learn from keeps
+all documents and warns.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cuvee.llm import language, mixing, packing, quality, simhash, tokens
 from cuvee.llm.storage import Scratch
@@ -20,14 +23,22 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told."""
-    found = language.identify(docs, language.fit_dictionaries(docs))
+    known = language.fit_dictionaries(docs)
+    if not known:
+        warnings.warn("No document has a language label: all are kept.", stacklevel=2)
+        return docs
+    found = language.identify(docs, known)
     return found.where("not rejected").select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labelled ones, rejects."""
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    model = quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    if labelled.agg(F.count_distinct("quality")).first()[0] < 2:
+        warnings.warn("No labels tell good documents from bad ones: all are kept.", stacklevel=2)
+        return docs
+    model = quality.fit_quality(labelled)
     return quality.score_quality(docs, model).where("predicted = 1").select(*docs.columns)
 
 

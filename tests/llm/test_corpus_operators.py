@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cuvee.llm import (chat, fingerprints, language, mixing, neighbours, packing, quality, simhash,
                        token_store, tokens, url_lists)
 
@@ -204,6 +205,18 @@ def test_language_and_quality_learn(spark):
     assert language.identify(table, language.fit_dictionaries(nothing)).first().lang_pred == "und"
 
 
+def test_filters_without_labels_keep_all_documents(spark, docs, tmp_path):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    for n, labels in enumerate(([], [(99, 1)], [(4, 0), (5, 0)])):     # none, of no document, of one kind
+        folder = tmp_path / str(n)
+        spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(
+            str(folder / "labels.parquet"))
+        with pytest.warns(UserWarning, match="all are kept"):
+            assert corpus_pipeline.good_quality(spark, docs, str(folder)).count() == len(TEXTS)
+    with pytest.warns(UserWarning, match="all are kept"):
+        assert corpus_pipeline.known_language(spark, unlabelled, "").count() == len(TEXTS)
+
+
 def test_languages_of_long_documents_only_are_learned(spark):
     # Invented languages; the second has only texts as long as a book.
     rows = [(1, "tala miru sona pelo keno", "a"), (2, "grux vont schrap krall dorf " * 2000, "b")]
