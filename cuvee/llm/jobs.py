@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm import language, mixing, neighbours, packing, quality, simhash, token_store, tokens
+from cuvee.llm import (language, line_rules, mixing, neighbours, packing, quality, simhash, token_store,
+                       tokens, whitening)
 from cuvee.session import new_run_dir
 from cuvee.sources.tables import read_table
 
@@ -67,3 +68,24 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").select(
         F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return neighbours.nearest(vectors, vectors.where("id % 20 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 strongest whitened components: one row for each of them."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, "
+                                         "whitened double, explained double, identity_error double")
+    error = whitening.identity_error(vectors, model)
+    shares = F.lit([float(v) / model.trace for v in model.eigenvalues[:whitening.COMPONENTS]])
+    return (whitening.whiten(vectors, model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                    F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality rules for every document, with lines that many of its source repeat left out."""
+    return line_rules.judge_documents(read_table(spark, folder, "documents")).drop("left_text")
