@@ -77,7 +77,7 @@ def test_document_rules_match_plain_python(spark):
     draw = random.Random(7)
 
     def prose(n: int) -> str:
-        return " ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(n))
+        return " ".join("".join(draw.choices("abcdefgh", k=8)) for _ in range(n))
 
     texts = [None, "", " \n\t\n", "a b c", "a b c a b c", "x x x x x x", "é#*ü |<>\n\n%%\n%%\r\n%%", prose(60),
              "\n".join(["same line here."] * 40), prose(40_000) + " " + "z y x " * 2, *[prose(3)] * 4]
