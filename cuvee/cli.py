@@ -2,6 +2,7 @@
 
     python -m cuvee.cli analyse (--samples PATH | --csv PATH) --out DIR [--k 2]
                                 [--scaling none|mean|range] [--features ph,alcohol,...]
+                                [--label quality] [--bands 2..7] [--keys sample_id,loaded_at]
                                 [--score-raw] [--on-invalid skip|error]
     python -m cuvee.cli ingest --lines PATH --out DIR [--check-header]
 
@@ -24,14 +25,19 @@ def main(argv: list[str] | None = None) -> None:
 
     an = sub.add_parser("analyse", help="profile, cluster, project and score a sample table")
     source = an.add_mutually_exclusive_group(required=True)
-    source.add_argument("--samples", help="Parquet sample table")
+    source.add_argument("--samples", help="Parquet table")
     source.add_argument("--csv", help="';'-delimited lab export files with a header line")
     an.add_argument("--out", required=True, help="folder for the result tables")
     an.add_argument("--k", type=int, default=2)
     an.add_argument("--scaling", choices=("none", "mean", "range"), default="none",
                     help="cluster raw values, values minus their mean, or divided by their IQR")
     an.add_argument("--features", default=",".join(S.SELECTED),
-                    help="measurements to cluster on, comma-separated")
+                    help="numeric columns to cluster on, comma-separated")
+    an.add_argument("--label", default=S.GRADE, help="column to compare the clusters with")
+    an.add_argument("--bands", type=int, default=None,
+                    help="bands of a numeric label in the chart tables (default: as many as clusters)")
+    an.add_argument("--keys", default="sample_id,loaded_at",
+                    help="columns that name a row in the chart tables, comma-separated")
     an.add_argument("--score-raw", action="store_true",
                     help="measure the silhouette over raw values")
     an.add_argument("--seed", type=int, default=1)
@@ -49,7 +55,8 @@ def main(argv: list[str] | None = None) -> None:
         from cuvee.plans.analysis import Settings, analyse_csv, analyse_path
 
         settings = Settings(k=args.k, features=tuple(args.features.split(",")),
-                            scaling=args.scaling, score_raw=args.score_raw,
+                            scaling=args.scaling, score_raw=args.score_raw, label=args.label,
+                            bands=args.bands, keys=tuple(filter(None, args.keys.split(","))),
                             seed=args.seed, on_invalid=args.on_invalid)
         result = (analyse_csv(spark, args.csv, settings, args.out) if args.csv
                   else analyse_path(spark, args.samples, settings, args.out))

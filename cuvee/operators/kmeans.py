@@ -20,6 +20,7 @@ other table with the same columns and round-trips through a small table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -98,6 +99,15 @@ def start_model(centre_table: DataFrame, centre_set: str,
     return KMeansModel.from_table(chosen, features)
 
 
+def outermost_rows(points: DataFrame, features: Sequence[str]) -> KMeansModel:
+    """Two starting centres: the first and the last row in ascending order of the features."""
+    row = F.struct(*[x.alias(f"x{i}") for i, x in enumerate(widened(features))])
+    ends = points.agg(F.min(row).alias("first"), F.max(row).alias("last")).collect()[0]
+    if ends["first"] is None:
+        raise ValueError("there are no rows to take starting centres from")
+    return KMeansModel(tuple(features), (tuple(ends["first"]), tuple(ends["last"])))
+
+
 @contextmanager
 def persisted(df: DataFrame, spread: bool = True) -> Iterator[DataFrame]:
     """Keep ``df`` in memory (spilling to disk) while several passes read it.
@@ -278,12 +288,14 @@ def fit_fixed_start(points: DataFrame, start: KMeansModel, updates: int = 5,
 
 
 def sweep_until_stable(points: DataFrame, starts: Sequence[KMeansModel],
-                       max_updates: int = 20) -> list[FitResult]:
+                       max_updates: int | None = 20) -> list[FitResult]:
     """Lloyd iterations for several starts at once, each until it is stable.
 
     A run stops when an assignment changes no row's cluster compared with the
-    previous assignment, or after ``max_updates`` updates. All runs that are still
-    going share one pass over the rows per iteration.
+    previous assignment, or after ``max_updates`` updates. With None it goes on however
+    long that takes; rows that lie midway and change sides by rounding alone, so that the
+    cost no longer falls, count as settled then. All runs that are still going share one
+    pass over the rows per iteration.
     """
     if not starts:
         return []
@@ -293,6 +305,7 @@ def sweep_until_stable(points: DataFrame, starts: Sequence[KMeansModel],
     current: list[Centres] = [s.centres for s in starts]
     previous: list[Centres] = []     # empty before the first update
     updates = [0] * len(starts)
+    least = [math.inf] * len(starts)
     done: dict[int, FitResult] = {}
     while len(done) < len(starts):
         active = [r for r in range(len(starts)) if r not in done]
@@ -300,8 +313,10 @@ def sweep_until_stable(points: DataFrame, starts: Sequence[KMeansModel],
                             [previous[r] for r in active] if previous else None)
         last, current = current, list(current)
         for r, st in zip(active, stats):
-            stable = st.changed is not None and st.changed == 0
-            if stable or updates[r] >= max_updates:
+            cost = sum(st.cost)
+            stable = st.changed == 0 or (max_updates is None and cost >= least[r])
+            least[r] = cost
+            if stable or (max_updates is not None and updates[r] >= max_updates):
                 done[r] = FitResult(KMeansModel(features, current[r]), st.rows, st.cost,
                                     updates[r])
                 continue
@@ -334,7 +349,7 @@ def aligned_centres(model: KMeansModel, features: Sequence[str]) -> Centres:
 
 
 def fit_until_stable(points: DataFrame, start: KMeansModel,
-                     max_updates: int = 20) -> FitResult:
+                     max_updates: int | None = 20) -> FitResult:
     return sweep_until_stable(points, [start], max_updates)[0]
 
 
@@ -368,13 +383,13 @@ def fit_mllib(points: DataFrame, features: Sequence[str], k: int = 2, seed: int
 
     When Spark ML stops at ``max_iter`` before its centres settle, its centres
     are not yet the means of their rows. With ``finish`` (the default) Lloyd
-    updates then continue from those centres until no row changes cluster (at
-    most ``max_iter`` more), so the model returned is always a fixed point: every
-    centre is the mean of the rows nearest to it.
+    updates then continue from those centres until no row changes cluster, so the
+    model returned is always a fixed point: every centre is the mean of the rows
+    nearest to it.
     """
     model, capped = spark_ml_kmeans(points, features, k, seed, max_iter, tol)
     if finish and capped:
-        model = fit_until_stable(points, model, max_iter).model
+        model = fit_until_stable(points, model, max_updates=None).model
     return canonical(model)
 
 

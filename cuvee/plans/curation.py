@@ -39,15 +39,23 @@ def upsert_curated_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows that cannot be clustered, with the offending measurement names.
+    """Rows that cannot be clustered, with the offending measurement names."""
+    out = new_run_dir(spark, "quarantine_samples")
+    _, invalid = separate_invalid(tables.wine_samples(spark, folder), out)
+    return invalid.select("sample_id", "loaded_at", "bad_columns")
 
-    The invalid rows are written to a quarantine table (valid rows pass on
-    unchanged to the clustering jobs); the result is read back from it.
+
+def separate_invalid(samples: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``samples`` as two tables under ``out`` and return both.
+
+    ``valid`` has the rows that can be clustered, unchanged; ``quarantine`` has all others,
+    whole, with the names of the measurements at fault as ``bad_columns``.
     """
-    _, invalid = split_valid(tables.wine_samples(spark, folder), S.SELECTED)
-    path = new_run_dir(spark, "quarantine_samples")
-    invalid.select("sample_id", "loaded_at", "bad_columns").write.parquet(path)
-    return spark.read.parquet(path)
+    spark, written = samples.sparkSession, []
+    for name, part in zip(("valid", "quarantine"), split_valid(samples, S.SELECTED)):
+        part.write.parquet(f"{out}/{name}")
+        written.append(spark.read.schema(part.schema).parquet(f"{out}/{name}"))
+    return written[0], written[1]
 
 
 def write_by_grade(df: DataFrame, path: str) -> None:
