@@ -19,7 +19,7 @@ from cuvee.plans import sql_blocks as Q
 from cuvee.plans.common import RAW7_K2, fixed_start_fit, usable
 from cuvee.session import new_run_dir
 from cuvee.sources import tables
-from cuvee.streaming import jobs
+from cuvee.streaming import drift, jobs
 
 
 def _paths(spark: SparkSession, purpose: str) -> jobs.StreamPaths:
@@ -82,6 +82,18 @@ def winery_cluster_share(spark: SparkSession, source: str, fit: Callable[[], KMe
     return clustering.monthly_shares(model.assign(usable(curated)))
 
 
+def stream_winery_drift_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms when a winery's arriving wines move away from the graded samples' clusters."""
+    def fit() -> drift.DriftModel:
+        samples = tables.wine_samples(spark, folder)
+        return drift.fit_drift(usable(samples), fixed_start_fit(spark, folder, samples).model)
+
+    watch = drift.winery_drift(spark, tables.table_path(folder, S.INCOMING_TABLE), fit,
+                               _paths(spark, "stream_drift"), S.SELECTED)
+    watch.alarms(spark).write.parquet(new_run_dir(spark, "drift_alarms"))
+    return watch.current(spark)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL: the final results equal the batch results.
 

@@ -38,33 +38,45 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def _snapshots(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
-    """(number, whether it finished writing) of every snapshot folder, ascending."""
+def _numbers(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of all snapshot folders, finished or not, ascending."""
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):
         return []
-    return sorted((int(name[len(SNAPSHOT_PREFIX):]), bool(fs.exists(st.getPath().suffix("/_SUCCESS"))))
-                  for st in fs.listStatus(p)
+    return sorted(int(name[len(SNAPSHOT_PREFIX):]) for st in fs.listStatus(p)
                   if st.isDirectory() and (name := st.getPath().getName()).startswith(SNAPSHOT_PREFIX))
 
 
-def complete_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
-    """Numbers of the snapshots in ``table_dir`` that finished writing."""
-    return [number for number, done in _snapshots(spark, table_dir) if done]
+def complete_snapshots(spark: SparkSession, table_dir: str, after: int = -1) -> list[int]:
+    """Numbers of the snapshots above ``after`` that finished writing."""
+    return [n for n in _numbers(spark, table_dir)
+            if n > after and exists(spark, f"{snapshot_path(table_dir, n)}/_SUCCESS")]
 
 
 def snapshot_path(table_dir: str, number: int) -> str:
     return f"{table_dir.rstrip('/')}/{SNAPSHOT_PREFIX}{number:06d}"
 
 
+def latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
+    """Number of the last snapshot that finished writing, or the last one below ``before``.
+
+    Only the latest folders are looked into, however many there are.
+    """
+    for number in reversed(_numbers(spark, table_dir)):
+        if (before is None or number < before) and exists(
+                spark, f"{snapshot_path(table_dir, number)}/_SUCCESS"):
+            return number
+    return None
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    snaps = complete_snapshots(spark, table_dir)
-    return spark.read.parquet(snapshot_path(table_dir, snaps[-1])) if snaps else None
+    last = latest_snapshot(spark, table_dir)
+    return None if last is None else spark.read.parquet(snapshot_path(table_dir, last))
 
 
 def write_next_snapshot(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as the next snapshot of the table and return its path."""
-    taken = _snapshots(df.sparkSession, table_dir)
-    path = snapshot_path(table_dir, taken[-1][0] + 1 if taken else 1)
+    taken = _numbers(df.sparkSession, table_dir)
+    path = snapshot_path(table_dir, taken[-1] + 1 if taken else 1)
     df.write.mode("errorifexists").parquet(path)
     return path
