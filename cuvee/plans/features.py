@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cuvee import schema as S
 from cuvee.functions.predicates import all_readings
 from cuvee.functions.vectors import feature_array
+from cuvee.operators import summaries
 from cuvee.operators.pca import covariance
 from cuvee.operators.quantiles import approx_quantiles
 from cuvee.operators.scaling import RobustStats, fit_mean, fit_robust
@@ -92,6 +93,17 @@ def scaler_apply_incoming(spark: SparkSession, folder: str) -> DataFrame:
         F.when(all_readings(S.SELECTED), F.array(*stats.scaled())).alias("scaled"))
 
 
+def rolling_scaler_ranges(spark: SparkSession, folder: str, kept: str | None = None) -> DataFrame:
+    """Scaler ranges over the last twelve months, as of every month with loads.
+
+    They come from one small summary for each day, kept in folder ``kept``; a later call adds new
+    days without reading earlier rows.
+    """
+    daily = summaries.add_days(tables.wine_samples(spark, folder), "loaded_at", S.SELECTED,
+                               kept or new_run_dir(spark, "daily_summaries"))
+    return summaries.rolling_ranges(daily)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL
 

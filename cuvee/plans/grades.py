@@ -14,6 +14,7 @@ from cuvee.functions.vectors import dot, widened
 from cuvee.operators import evaluation
 from cuvee.operators.curation import latest_per_key
 from cuvee.operators.kmeans import KMeansModel, fit_fixed_start, fit_runs, persisted, start_model
+from cuvee.operators.ordinal import fit_ordered
 from cuvee.operators.pca import covariance
 from cuvee.operators.scaling import fit_robust
 from cuvee.operators.similar import nearest_rows
@@ -120,6 +121,28 @@ def grade_prediction_check(spark: SparkSession, folder: str, out: str | None = N
                  F.avg(same.cast("double")).alias("same_side")))
 
 
+def ordered_grade_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each new sample's likeliest grade before tasting, its mean grade and chance of 6 or more.
+
+    The chances come from a model that knows the order of the grades, fitted on the graded
+    samples. Its weights and thresholds are kept as a table.
+    """
+    with persisted(graded_samples(spark, folder)) as rows:
+        model = fit_ordered(rows, S.SELECTED, S.GRADE)
+    model.to_table(spark).write.parquet(new_run_dir(spark, "ordered_grades"))
+    new = usable(tables.distinct_incoming(spark, folder, S.SELECTED))
+    grades, chances = F.lit(list(model.grades)), F.col("chances")
+    weighted = F.zip_with(grades, chances, lambda g, p: g * p)
+    high = F.zip_with(grades, chances, lambda g, p: F.when(g >= 6, p).otherwise(0.0))
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+    return new.select("sample_id", model.chances().alias("chances")).select(
+        "sample_id", F.get(grades, F.array_position(chances, F.array_max(chances)).cast("int") - 1)
+        .cast("float").alias("grade"), total(weighted).alias("expected"), total(high).alias("high"))
+
+
 # ---------------------------------------------------------------------------
 # Samples alike
 
