@@ -38,7 +38,7 @@ NARROW = 0.002          # least margin, as a share of the bytes, in whole bytes
 # of texts from 50 to 499 bytes in a language without a dictionary, it rejects 55 %.
 LEAST = 3
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+WORDLIKE = re.compile(r"[^\W\d_]")     # letters, and signs such as ½ that count as word characters
 
 
 def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang"
@@ -60,6 +60,10 @@ def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang"
             for name, texts in drawn.items() if texts}
 
 
+def has_letter(text: str) -> bool:
+    return any(found.group().isalpha() for found in WORDLIKE.finditer(text))
+
+
 class Classifier:
     """Compressors for every language; made once in each task."""
 
@@ -74,7 +78,7 @@ class Classifier:
 
     def classify(self, text: str | None) -> tuple[str, float, bool]:
         """(language, score, rejected); the score is 1 - 2 ** -(margin in bytes)."""
-        if not self.compressors or not text or not LETTER.search(text):
+        if not self.compressors or not text or not has_letter(text):
             return UNKNOWN, 0.0, True
         data = text.lower().encode()
         blocks = [data[i:i + BLOCK] for i in range(0, len(data), BLOCK)]

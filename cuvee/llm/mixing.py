@@ -9,8 +9,8 @@ document's chance equals its fraction, so a source ends within one document of i
 
 Meetings run in groups of about ``GROUP`` documents dealt by a hash of the document number;
 each group leaves one open document, and these meet again in the next level, until one is
-left for each source. It goes in or out, and one settled document of that last group may
-change sides with it, whichever comes nearest to the target. A source of any size is spread
+left for each source. It goes in or out, and settled documents of that last group, largest
+first, change sides wherever that brings the source nearer to its target. A source of any size is spread
 over many groups, and levels grow with the logarithm of the largest source. Random draws
 are hashes of document numbers, so reruns agree.
 
@@ -111,29 +111,30 @@ def _play(group: Column) -> Column:
 
 
 def _finish(end: Column) -> Column:
-    """Settle a source's last open document, turning one other over if that comes nearer."""
+    """Settle a source's last open document, and turn others over while that comes nearer.
+
+    ``miss`` is what the source still lacks (or, below 0, has too much).
+    """
     still = end["still"]
-    short, over = still["words"], still["size"] - still["words"]
-
-    def option(miss: Column, taken: Column, turned: Column) -> Column:
-        return F.struct(F.abs(miss).alias("miss"), taken.alias("taken"), turned.alias("turned"))
-
-    nobody = F.lit(-1)
-    alone = F.array(option(short, F.lit(False), nobody), option(over, F.lit(True), nobody))
-    with_one = F.transform(end["settled"], lambda d, i: F.when(
-        d["words"] > 0, option(over - d["size"], F.lit(True), i))
-        .otherwise(option(short - d["size"], F.lit(False), i)))
-
-    def settle(best: Column) -> Column:
-        rest = F.transform(end["settled"], lambda d, i: F.struct(
-            d["id"].alias("id"), d["size"].alias("size"),
-            F.when(i == best["turned"], d["size"] - d["words"]).otherwise(d["words"])
-            .alias("words")))
-        last = F.struct(still["id"].alias("id"), still["size"].alias("size"),
-                        F.when(best["taken"], still["size"]).otherwise(0.0).alias("words"))
-        return F.concat(rest, F.array(last))
-
-    return let(F.array_min(F.concat(alone, with_one)), settle)
+    largest_first = F.sort_array(F.transform(end["settled"], lambda d: F.struct(
+        d["size"].alias("size"), d["id"].alias("id"), d["words"].alias("words"))), asc=False)
+
+    def unit(d: Column, words: Column) -> Column:
+        return F.struct(d["id"].alias("id"), d["size"].alias("size"), words.alias("words"))
+
+    def step(at: Column, d: Column) -> Column:
+        turned = at["miss"] + F.when(d["words"] > 0, d["size"]).otherwise(-d["size"])
+        better = F.abs(turned) < F.abs(at["miss"])
+        words = F.when(better, d["size"] - d["words"]).otherwise(d["words"])
+        return F.struct(F.when(better, turned).otherwise(at["miss"]).alias("miss"),
+                        F.concat(at["units"], F.array(unit(d, words))).alias("units"))
+
+    def option(words: Column) -> Column:
+        start = F.struct((still["words"] - words).alias("miss"), F.array(unit(still, words)).alias("units"))
+        return F.aggregate(largest_first, start, step, lambda at: F.struct(
+            F.abs(at["miss"]).alias("miss"), at["units"].alias("units")))
+
+    return F.array_min(F.array(option(F.lit(0.0)), option(still["size"])))["units"]
 
 
 def round_documents(units: DataFrame, largest: int) -> DataFrame:

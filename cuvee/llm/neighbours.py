@@ -40,7 +40,7 @@ SLACK = 1.2             # an edge is dropped if a kept one is this much closer t
 PASSES = 2              # the first vectors are placed anew once the graph is whole
 BATCH = 512
 
-INDEX = "dims int, shard int, vertex int, vector array<float>, edges array<int>, ids array<bigint>"
+INDEX = "dims int, shard int, vertex int, vector {vectors}, edges array<int>, ids array<bigint>"
 
 
 class Graph:
@@ -160,7 +160,12 @@ def one_of_each_id(vectors: DataFrame) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, shards: int) -> DataFrame:
-    """The graphs of all shards as rows of ``INDEX``, from (id, vector)."""
+    """The graphs of all shards as rows of ``INDEX``, from (id, vector).
+
+    Vectors keep their type, so scores are those of the original numbers.
+    """
+    kind = vectors.schema["vector"].dataType.simpleString()
+
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
         points, owner = np.unique(np.stack(rows["vector"]), axis=0, return_inverse=True)
@@ -171,9 +176,8 @@ def build_index(vectors: DataFrame, shards: int) -> DataFrame:
                              "vector": list(points), "edges": list(graph.edges), "ids": ids})
 
     place = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    return (vectors.select(F.size("vector").alias("dims"), place.alias("shard"), "id",
-                           F.col("vector").cast("array<float>").alias("vector"))
-            .groupBy("dims", "shard").applyInPandas(build, INDEX))
+    return (vectors.select(F.size("vector").alias("dims"), place.alias("shard"), "id", "vector")
+            .groupBy("dims", "shard").applyInPandas(build, INDEX.format(vectors=kind)))
 
 
 def _answers(graph_rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
@@ -217,7 +221,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard: int = SH
     numbers = F.sequence(F.lit(0), F.lit(blocks - 1))
     left = index.withColumn("block", F.explode(numbers))
     right = queries.select(
-        F.size("vector").alias("dims"), "id", F.col("vector").cast("array<float>").alias("vector"),
+        F.size("vector").alias("dims"), "id", "vector",
         F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
 

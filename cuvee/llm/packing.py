@@ -12,6 +12,9 @@ about ``PLACE_IDS`` tokens, whatever their number of documents. Cuts are rounded
 running total, so what one place owes a source the next one has. A place ends with windows
 of 2048, 1024, ... tokens, as its rest needs, each a power of two: nothing is padded.
 
+Rows that repeat a document stand apart in their queue: all first copies come before all
+second ones.
+
 Defined cases: null texts are encoded as empty ones and hold the end id only; a null source
 is a queue of its own; rows that share a doc_id are packed each on its own; an empty table
 gives no pieces.
@@ -93,6 +96,21 @@ def fill_windows(sources: list[str | None], lengths: list[int], window: int = WI
                     credit[source] = -np.inf
 
 
+def copies_apart(table: pa.Table) -> pa.Table:
+    """The rows in the order of their queues, with copies of a document far from each other."""
+    by = [(n, "ascending") for n in ("source", "doc_id", "start")]
+    table = table.take(pc.sort_indices(table, by))
+    keys = list(zip(*[table[n].to_pylist() for n, _ in by]))
+    copy = [0] * len(keys)
+    for i in range(1, len(keys)):
+        if keys[i] == keys[i - 1]:
+            copy[i] = copy[i - 1] + 1
+    if not any(copy):
+        return table
+    return table.take(pc.sort_indices(table.append_column("copy", pa.array(copy)),
+                                      [by[0], ("copy", "ascending"), *by[1:]]))
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text") -> DataFrame:
     """The pieces of all windows: which tokens of which document stand where.
 
@@ -140,8 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str = "te
                               "doc_tokens bigint, ids binary"))
 
     def pack(table: pa.Table) -> pa.Table:
-        table = table.take(pc.sort_indices(table, [(n, "ascending") for n in
-                                                   ("source", "doc_id", "start")]))
+        table = copies_apart(table)
         column = {n: table[n].to_pylist() for n in names}
         ids = [np.frombuffer(i, kind).astype("<u4") for i in column["ids"]]
         pieces = [(column["doc_id"][r], column["source"][r], column["start"][r] + a, n,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cuvee.session import new_run_dir
@@ -24,6 +27,25 @@ def bound_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+_watched: list[list[Scratch]] = []
+
+
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Delete the tables that operators write inside this block once it ends.
+
+    Results that read them must have been written elsewhere by then.
+    """
+    made: list[Scratch] = []
+    _watched.append(made)
+    try:
+        yield
+    finally:
+        _watched.remove(made)
+        for scratch in made:
+            scratch.drop()
+
+
 class Scratch:
     """Writes steps of a run as Parquet under a new shared folder and reads them back.
 
@@ -34,6 +56,8 @@ class Scratch:
         self.spark = spark
         self.folder = new_run_dir(spark, purpose)
         self._made: list[str] = []
+        if _watched:
+            _watched[-1].append(self)
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{len(self._made):03d}-{name}"
@@ -43,10 +67,17 @@ class Scratch:
 
     def drop_before(self, keep_last: int) -> None:
         """Delete all but the last ``keep_last`` steps, which nothing reads any more."""
-        jvm = self.spark.sparkContext._jvm
         for i, path in enumerate(self._made[:-keep_last]):
             if path:
-                where = jvm.org.apache.hadoop.fs.Path(path)
-                where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(
-                    where, True)
+                self._delete(path)
                 self._made[i] = ""
+
+    def drop(self) -> None:
+        """Delete all steps and their folder, which is this run's own."""
+        if self._made:
+            self._delete(self.folder)
+            self._made = []
+
+    def _delete(self, path: str) -> None:
+        where = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)

@@ -272,6 +272,34 @@ def test_packing_loses_and_pads_nothing(docs, empty, word_file):
     assert packing.pack_documents(empty, word_file, end_id=2).count() == 0
 
 
+def fair_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    """Targets by weight 1, 2, 3, ... in code point order, none above three times its source."""
+    order = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
+    weight = {s: 1 + i % 3 for i, s in enumerate(order)}
+    full: dict[str | None, float] = {}
+    while True:
+        rest = sum(sizes.values()) - sum(full.values())
+        open_ = {s: weight[s] for s in order if s not in full}
+        target = {s: rest * w / sum(open_.values()) for s, w in open_.items()}
+        over = [s for s in target if target[s] > 3 * sizes[s]]
+        if not over:
+            return full | target
+        full |= {s: 3.0 * sizes[s] for s in over}
+
+
+def test_every_source_ends_near_its_target(spark, sf_dir):
+    docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
+    plan = mixing.plan_mix(docs).collect()
+    size, taken = defaultdict(int), defaultdict(int)
+    for text, source in docs.select("text", "source").collect():
+        size[source] += len((text or "").encode().split())
+    want = fair_targets(size)
+    for r in plan:
+        taken[r.source] += r.copies * r.size
+        assert r.target == pytest.approx(want[r.source]) and r.source_size == size[r.source]
+    assert all(abs(taken[s] - want[s]) <= 0.01 * want[s] for s in want)
+
+
 def test_mix_meets_targets_and_repeats(spark, docs, empty):
     draw = np.random.default_rng(2)
     sizes = [int(s) for s in draw.integers(0, 60, 700)]
@@ -288,3 +316,58 @@ def test_mix_meets_targets_and_repeats(spark, docs, empty):
     assert all(abs(taken[s] - target[s]) <= 30 for s in target)
     assert mixing.mix_documents(docs).columns == docs.columns
     assert mixing.mix_documents(empty).count() == 0
+
+
+def test_copies_of_a_document_stand_apart(spark, word_file):
+    rows = [(i, f"{WORDS[i]} " * 400, "a") for i in range(60)] * 3
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    pieces = packing.pack_documents(table, word_file, end_id=2).collect()
+    windows = defaultdict(list)
+    for p in pieces:
+        windows[p.sequence_id].append((p.doc_id, p.start))
+    assert sum(p.length for p in pieces) == 3 * sum(len(all_ids(word_file, t)) + 1 for _, t, _ in rows[:60])
+    assert all(len(set(w)) == len(w) for w in windows.values())
+
+
+def test_texts_longer_than_every_block(spark):
+    # Invented languages. 150,000 words are more than any operator works on at a time.
+    long = "tala miru sona pelo keno " * 30_000
+    assert simhash.simhash(long.encode()) == simhash.simhash(long[:5000].encode())
+    known = language.Classifier({"a": b"tala miru sona pelo keno", "b": b"grux vont schrap krall dorf"})
+    assert known.classify(long)[0] == "a"
+    rows = [(1, long, 1), (2, "grux vont " * 70_000, 0), (3, "sona pelo", 1), (4, "vont grux", 0)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    scores = {r.doc_id: r.score for r in quality.score_quality(table, quality.fit_quality(table)).collect()}
+    assert min(scores[1], scores[3]) > max(scores[2], scores[4])
+
+
+def test_numeric_signs_are_no_letters():
+    known = language.Classifier({"a": b"tala miru sona pelo keno"})
+    assert known.classify("\u00bd \u00b2 \u2460 12 _")[0] == "und"
+    assert known.classify("\u00bd tala miru")[0] == "a"
+
+
+def test_double_vectors_keep_their_precision(spark):
+    table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.13, 0.5])], "id bigint, vector array<double>")
+    assert neighbours.nearest(table, table.where("id = 0"), 1).first().score == 0.13
+
+
+def test_pipeline_keeps_extra_columns_and_leaves_only_its_result(spark, small_dir, tmp_path, monkeypatch, word_file):
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
+    names = ["score", "predicted", "rejected", "_id", "_hash", "_source", "_copies", "others", "size", "count"]
+    tagged = docs.withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    tagged.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.read.parquet(os.path.join(small_dir, "labels.parquet")).write.parquet(str(tmp_path / "labels.parquet"))
+    at = tagged
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        at = stage(spark, at, str(tmp_path))
+        assert at.columns == tagged.columns
+    assert at.count() > 0
+    assert at.where(" or ".join(f"{n} <> concat('{n}', doc_id)" for n in names)).count() == 0
+    shared = tmp_path / "shared"
+    shared.mkdir()
+    monkeypatch.setattr("cuvee.llm.storage.new_run_dir", lambda _, purpose: str(
+        shared / f"{purpose}-{len(list(shared.iterdir()))}-{np.random.default_rng().integers(1 << 40)}"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+    [left] = shared.iterdir()
+    assert left.name.startswith("pipeline") and len(list(left.iterdir())) == 1
