@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee import schema as S
-from cuvee.operators.curation import latest_per_key, split_valid, version_audit
+from cuvee.operators.curation import split_valid, version_audit
 from cuvee.plans import sql_blocks as Q
 from cuvee.session import new_run_dir
-from cuvee.sources import store, tables
+from cuvee.sources import tables
+from cuvee.sources.keyed import KeyedTable
 
 
 def sample_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,15 +22,9 @@ def sample_versions(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_latest(spark: SparkSession, table_dir: str, loads: DataFrame) -> DataFrame:
     """Merge ``loads`` into the curated table at ``table_dir``; the latest load wins.
 
-    The current snapshot (if any) and the new loads are reduced to one row per
-    sample_id by greatest loaded_at and written as the next snapshot. Merging the
-    same loads again yields the same table, and an older load never replaces a
-    newer one.
+    Only the parts of the table that hold these samples are rewritten.
     """
-    current = store.read_current(spark, table_dir)
-    both = loads if current is None else current.unionByName(loads)
-    merged = latest_per_key(both, "sample_id", "loaded_at")
-    return spark.read.parquet(store.write_next_snapshot(merged, table_dir))
+    return KeyedTable(table_dir, "sample_id", "loaded_at", loads.schema).upsert(loads)
 
 
 def upsert_curated_samples(spark: SparkSession, folder: str) -> DataFrame:

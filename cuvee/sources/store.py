@@ -1,7 +1,7 @@
 """Writing result tables as Parquet folders, and reading them back.
 
-Curated tables are kept as numbered, immutable snapshots inside a table folder
-(``snapshot=000001``, ``snapshot=000002``, ...). An upsert writes the next
+Small tables are kept as numbered, immutable snapshots inside a table folder
+(``snapshot=000001``, ``snapshot=000002``, ...). A change writes the next
 snapshot and never touches an older one, so a reader always sees a complete
 table, and a failed write leaves the previous snapshot current (only snapshots
 with Spark's ``_SUCCESS`` marker count). The next snapshot is numbered after every

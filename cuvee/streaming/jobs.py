@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from cuvee import schema as S
 from cuvee.functions.predicates import all_readings
@@ -27,6 +28,7 @@ from cuvee.functions.text import utc_day
 from cuvee.operators.curation import latest_per_key
 from cuvee.operators.kmeans import KMeansModel
 from cuvee.sources import lab_exports, store
+from cuvee.sources.keyed import KeyedTable
 
 INCOMING_SCHEMA = (
     "sample_id bigint, winery_code string, wine_type string, "
@@ -106,32 +108,51 @@ def grade_counts(spark: SparkSession, source: str, paths: StreamPaths,
 # Curated table (latest load of each sample)
 
 
+FOLD = 16       # batches of changes that are merged into the table at a time
+
+
 def curated_upsert(spark: SparkSession, source: str, paths: StreamPaths,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The curated table kept current from streamed sample records.
+    """The curated table kept current from streamed sample records; see ``CuratedLog``."""
+    samples = read_stream(spark, source, S.SAMPLE_SCHEMA, max_files_per_trigger)
+    log = CuratedLog(paths.out, samples.schema)
+    run_until_caught_up(samples.writeStream.foreachBatch(log), paths.checkpoint)
+    return log.table(spark)
 
-    A stateful aggregate keeps, per sample_id, the row with the latest loaded_at
-    seen so far; in update mode each micro-batch emits only the samples whose
-    latest row changed, appended to a change log keyed by batch id. The table is
-    the latest row per sample over the log, so an older load never replaces a
-    newer one whatever order the rows arrive in.
+
+class CuratedLog:
+    """foreachBatch handler that keeps the latest row of each sample.
+
+    Each batch is reduced to its samples' latest rows and written as one set of changes.
+    Every ``FOLD`` batches, the changes since the last time are merged into the table. The
+    current state is the table with at most that many sets of changes on top, so neither a
+    batch nor a reader has to go through the job's whole past. An older load never replaces a
+    newer one, whatever order rows arrive in, and repeated batches change nothing.
     """
-    samples = read_stream(spark, source, S.SAMPLE_SCHEMA, max_files_per_trigger)
-    cols = samples.columns
-    latest = (samples.groupBy("sample_id")
-              .agg(F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_row"))
-              .select(*[F.col(f"_row.{c}").alias(c) for c in cols]))
-    run_until_caught_up(latest.writeStream.outputMode("update")
-                        .foreachBatch(_batch_snapshot(paths.out)), paths.checkpoint)
-    return curated_table(spark, paths.out)
 
+    def __init__(self, root: str, schema: StructType):
+        self.changes = f"{root}/changes"
+        self.base = KeyedTable(f"{root}/table", "sample_id", "loaded_at", schema)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        (latest_per_key(batch, "sample_id", "loaded_at").write.mode("overwrite")
+         .parquet(store.snapshot_path(self.changes, batch_id)))
+        merged = self.base.mark(spark)
+        if batch_id - merged >= FOLD:
+            self.base.upsert(self._since(spark, merged), mark=batch_id)
+
+    def _since(self, spark: SparkSession, merged: int) -> DataFrame:
+        """Changes of the batches after ``merged``."""
+        paths = [store.snapshot_path(self.changes, n)
+                 for n in store.complete_snapshots(spark, self.changes, after=merged)]
+        return (spark.read.schema(self.base.schema).parquet(*paths) if paths
+                else spark.createDataFrame([], self.base.schema))
 
-def curated_table(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Latest row per sample_id over all change-log batches."""
-    if not store.complete_snapshots(spark, log_dir):
-        return spark.createDataFrame([], S.SAMPLE_SCHEMA)
-    log = spark.read.schema(S.SAMPLE_SCHEMA).parquet(f"{log_dir}/{store.SNAPSHOT_PREFIX}*")
-    return latest_per_key(log, "sample_id", "loaded_at")
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The latest row of every sample so far."""
+        recent = self._since(spark, self.base.mark(spark))
+        return latest_per_key(self.base.read(spark).unionByName(recent), "sample_id", "loaded_at")
 
 
 # ---------------------------------------------------------------------------
@@ -260,16 +281,12 @@ class ExportIngest:
               buckets: list[int] | None = None, but: int | None = None) -> DataFrame:
         """Rows of all batches, or all but one, only from ``buckets`` when set."""
         which = "*" if buckets is None else "{" + ",".join(map(str, buckets)) + "}"
-        batches = "*"
-        if but is not None:
-            others = [f"{n:06d}" for n in store.complete_snapshots(spark, self._dir(name)) if n != but]
-            if not others:
-                return spark.createDataFrame([], schema)
-            batches = "{" + ",".join(others) + "}"
-        pattern = f"{self._dir(name)}/{store.SNAPSHOT_PREFIX}{batches}/bucket={which}"
+        pattern = f"{self._dir(name)}/{store.SNAPSHOT_PREFIX}*/bucket={which}"
         if (buckets is not None and not buckets) or not store.glob_matches(spark, pattern):
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(pattern)
+        rows = (spark.read.schema(f"{schema}, snapshot int").option("basePath", self._dir(name))
+                .parquet(pattern))
+        return (rows if but is None else rows.where(F.col("snapshot") != but)).drop("snapshot", "bucket")
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         (df.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket")
