@@ -25,7 +25,7 @@ MODEL_SCHEMA = ("month date, cluster int, centre array<double>, rows bigint, "
                 "total_rows bigint, shift double")
 
 
-def _month_start(month: date):
+def month_start(month: date):
     """The first instant of a month, UTC, as a constant that reaches the scan's filters."""
     at = datetime(month.year, month.month, 1, tzinfo=timezone.utc)
     return F.timestamp_micros(F.lit(int(at.timestamp()) * 1_000_000))
@@ -35,7 +35,7 @@ def _columns(start: KMeansModel) -> str:
     return ", ".join(f"{f} float" for f in start.features)
 
 
-def _next(month: date) -> date:
+def next_month(month: date) -> date:
     return date(month.year + month.month // 12, month.month % 12 + 1, 1)
 
 
@@ -56,7 +56,7 @@ def refresh_months(samples: DataFrame, start: KMeansModel, kept: str) -> DataFra
             centres[r["cluster"]], totals[r["cluster"]] = tuple(r["centre"]), r["total_rows"]
     rows = usable(samples, start.features).select("loaded_at", *start.features)
     if last:
-        rows = rows.where(F.col("loaded_at") >= _month_start(_next(last)))
+        rows = rows.where(F.col("loaded_at") >= month_start(next_month(last)))
     # Split by month once, so that each step reads only its own month.
     split = new_run_dir(spark, "loads_by_month")
     (rows.where("loaded_at IS NOT NULL")
