@@ -9,14 +9,14 @@ common model is the sum of all snapshots, so earlier loads are never read again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee import schema as S
 from cuvee.functions.text import strip_space, utc_day
-from cuvee.functions.vectors import nearest, widened
+from cuvee.functions.vectors import widened
 from cuvee.operators.kmeans import Centres, KMeansModel, start_model
 from cuvee.plans.common import RAW7_K2, usable
 from cuvee.plans.refresh import month_start, next_month
@@ -47,30 +47,45 @@ def common_centres(total: Sequence[float], start: KMeansModel) -> Centres:
     return tuple(tuple(s / p[0] for s in p[1:]) if p[0] else tuple(old) for p, old in zip(parts, start.centres))
 
 
-def _month_step(loads: DataFrame, known: DataFrame, common: Centres, start: KMeansModel) -> DataFrame:
-    """Every winery's model after a month's ``loads`` (winery_code, x0, x1, ...)."""
+def _month_rule(start: KMeansModel) -> Callable[[DataFrame, DataFrame, Centres], DataFrame]:
+    """A function (loads, known models, common centres) -> every winery's model after the month.
+
+    Its columns are built once, and the common centres are joined as one row of data, so that
+    Spark compiles the same code once for all months.
+    """
     k, d = start.k, len(start.features)
     xs = [F.col(f"x{i}") for i in range(d)]
-    models = known.select(F.col("winery_code").alias("_winery"), *_names(k, d, "t"))
-    joined = loads.join(models, F.col("winery_code").eqNullSafe(F.col("_winery")), "left")
-    own = [F.struct(sum(((x - F.coalesce(f"t{c}_{i}", F.lit(v))) * (x - F.coalesce(f"t{c}_{i}", F.lit(v)))
-                         for i, (x, v) in enumerate(zip(xs, centre))), F.lit(0.0)).alias("d2"),
-                    F.lit(c).alias("cluster")) for c, centre in enumerate(start.centres)]
-    placed = joined.select("winery_code", *xs, (F.least(*own) if k > 1 else own[0])["cluster"].alias("own"),
-                           nearest(xs, common)["cluster"].alias("shared"))
-    month = placed.groupBy("winery_code").agg(*_sums("n", F.col("own"), k, d), *_sums("g", F.col("shared"), k, d))
-    both = models.join(month, F.col("winery_code").eqNullSafe(F.col("_winery")), "full")
-
-    def moved(c: int, i: int, first: float) -> Column:
+
+    def cluster(name: str, at: Callable[[int, int], Column]) -> Column:
+        near = [F.struct(sum(((x - at(c, i)) * (x - at(c, i)) for i, x in enumerate(xs)), F.lit(0.0)).alias("d2"),
+                         F.lit(c).alias("cluster")) for c in range(k)]
+        return (F.least(*near) if k > 1 else near[0])["cluster"].alias(name)
+
+    def moved(c: int, i: int) -> Column:
         before, new = F.coalesce(f"t{c}", F.lit(0.0)), F.coalesce(f"n{c}", F.lit(0.0))
-        old = F.coalesce(f"t{c}_{i}", F.lit(first))
+        old = F.coalesce(f"t{c}_{i}", F.lit(start.centres[c][i]))
         return F.when(new > 0, (old * before + F.col(f"n{c}_{i}")) / (before + new)).otherwise(old)
 
-    models_after = [col for c, centre in enumerate(start.centres) for col in (
-        (F.coalesce(f"t{c}", F.lit(0.0)) + F.coalesce(f"n{c}", F.lit(0.0))).alias(f"t{c}"),
-        *[moved(c, i, v).alias(f"t{c}_{i}") for i, v in enumerate(centre)])]
-    return both.select(F.coalesce("winery_code", "_winery").alias("winery_code"), *models_after,
-                       *[F.coalesce(n, F.lit(0.0)).alias(n) for n in _names(k, d, "n", "g")])
+    placed = ["winery_code", *xs, cluster("own", lambda c, i: F.coalesce(f"t{c}_{i}", F.lit(start.centres[c][i]))),
+              cluster("shared", lambda c, i: F.col(f"p{c}_{i}"))]
+    sums = [*_sums("n", F.col("own"), k, d), *_sums("g", F.col("shared"), k, d)]
+    after = [F.coalesce("winery_code", "_winery").alias("winery_code"),
+             *[col for c in range(k) for col in (
+                 (F.coalesce(f"t{c}", F.lit(0.0)) + F.coalesce(f"n{c}", F.lit(0.0))).alias(f"t{c}"),
+                 *[moved(c, i).alias(f"t{c}_{i}") for i in range(d)])],
+             *[F.coalesce(n, F.lit(0.0)).alias(n) for n in _names(k, d, "n", "g")]]
+    same = F.col("winery_code").eqNullSafe(F.col("_winery"))
+    point = "all int not null, " + ", ".join(f"p{c}_{i} double not null" for c in range(k) for i in range(d))
+
+    def step(loads: DataFrame, known: DataFrame, common: Centres) -> DataFrame:
+        models = known.select(F.col("winery_code").alias("_winery"), *_names(k, d, "t"))
+        row = loads.sparkSession.createDataFrame([(0, *[v for centre in common for v in centre])], point)
+        joined = (loads.withColumn("all", F.explode(F.array(F.lit(0)))).join(F.broadcast(row), "all")
+                  .join(models, same, "left"))
+        month = joined.select(*placed).groupBy("winery_code").agg(*sums)
+        return models.join(month, same, "full").select(*after)
+
+    return step
 
 
 def refresh_wineries(samples: DataFrame, start: KMeansModel, kept: str) -> DataFrame:
@@ -99,10 +114,11 @@ def refresh_wineries(samples: DataFrame, start: KMeansModel, kept: str) -> DataF
      .hint("rebalance", "month").write.partitionBy("month").parquet(split))
     columns = "winery_code string, " + ", ".join(f"x{i} double" for i in range(d))
     months = spark.read.schema(f"{columns}, month date").parquet(split).select("month").distinct().collect()
+    step = _month_rule(start)
     for month in sorted(r["month"] for r in months):
         loads = spark.read.schema(columns).parquet(f"{split}/month={month}")
         path = store.snapshot_path(kept, month.year * 100 + month.month)
-        after = _month_step(loads, known, common_centres(total, start), start)
+        after = step(loads, known, common_centres(total, start))
         (after.withColumn("month", F.lit(month)).select(*known.columns).coalesce(8)
          .write.mode("overwrite").parquet(path))
         known = spark.read.schema(schema).parquet(path)
