@@ -100,14 +100,17 @@ def _soft(x: np.ndarray, rules: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tu
     return parts / total, float((best + np.log(total)).sum())
 
 
-def _hard(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
+def nearest_centre(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
     """Whole membership of the nearest centre; ties go to the lower id."""
     away = np.column_stack([((x - c) ** 2).sum(axis=1) for c in centres])
     return np.eye(len(centres))[away.argmin(axis=1)], -np.inf
 
 
-def _sums(points: DataFrame, k: int, share_out, rule) -> tuple[np.ndarray, float]:
-    """Weighted sums of (1, x) times (1, x) for each cluster, and the log likelihood."""
+def cluster_sums(points: DataFrame, k: int, share_out, rule) -> tuple[np.ndarray, float]:
+    """Weighted sums of (1, x) times (1, x) for each cluster, and the log likelihood.
+
+    ``share_out(rows, rule)`` returns the rows' memberships in ``k`` clusters and a number to add up.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
@@ -165,11 +168,11 @@ def fit_mixture(rows: DataFrame, start: KMeansModel) -> MixtureModel:
     points = rows.select(*[((x - F.lit(float(m))) / F.lit(float(s))).alias(f"x{i}")
                            for i, (x, m, s) in enumerate(zip(xs, centre, spread))])
     means = (np.array(start.centres, dtype=float) - centre) / spread
-    sums, reached = _sums(points, start.k, _hard, means)
+    sums, reached = cluster_sums(points, start.k, nearest_centre, means)
     total = sums[:, 0, 0].sum()
     while True:
         shares, means, covariances = _likeliest(sums, means)
-        sums, now = _sums(points, start.k, _soft, _rules(shares, means, covariances))
+        sums, now = cluster_sums(points, start.k, _soft, _rules(shares, means, covariances))
         if now - reached <= SETTLED * total:
             return MixtureModel(tuple(names), shares, centre + spread * means,
                                 covariances * np.outer(spread, spread))

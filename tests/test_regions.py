@@ -12,6 +12,7 @@ from cuvee import schema as S
 from cuvee.operators.density import find_regions, link_cells
 from cuvee.operators.kmeans import KMeansModel, start_model
 from cuvee.operators.mixture import MixtureModel, fit_mixture
+from cuvee.operators.tree import Summary, fit_tree, join_pairs
 from cuvee.plans import regions
 from cuvee.sources import tables
 from test_grade_analyses import LATEST, frame, ranges
@@ -131,3 +132,69 @@ def test_dense_regions_match_a_count_of_cells(spark, small_dir):
             assert cluster == clusters[min(near, key=lambda c: (-dense[c], c))]
         else:
             assert np.isnan(cluster)
+
+
+def squares(x: np.ndarray) -> float:
+    return float(((x - x.mean(axis=0)) ** 2).sum())
+
+
+def test_each_join_adds_least_to_the_squared_distances():
+    draw = np.random.default_rng(8)
+    groups = [draw.normal(size=(n, 3)) + draw.normal(size=3) * 4 for n in (1, 4, 9, 2, 30, 5)]
+    joins = join_pairs([Summary(len(g), g.mean(axis=0), squares(g)) for g in groups])
+    now = dict(enumerate(groups))
+    for pair in joins:
+        added = {(a, b): squares(np.concatenate([now[a], now[b]])) - squares(now[a]) - squares(now[b])
+                 for a in now for b in now if a < b}
+        assert added[pair] == pytest.approx(min(added.values()))
+        now[pair[0]] = np.concatenate([now[pair[0]], now.pop(pair[1])])
+    assert len(now) == 1
+
+
+def test_tree_holds_groups_within_groups(spark):
+    draw = np.random.default_rng(9)
+    middles = [(0, 0), (6, 0), (60, 0), (60, 8)]
+    x = np.concatenate([draw.normal(size=(n, 2)) + m for n, m in zip((400, 300, 200, 100), middles)])
+    kinds = np.repeat(range(4), [400, 300, 200, 100])
+    rows = spark.createDataFrame([(*map(float, p), int(k)) for p, k in zip(x, kinds)],
+                                 "x double, y double, kind int")
+    tree = fit_tree(rows, ("x", "y"))
+
+    def placed(k: int) -> dict[int, int]:
+        found = {(r["kind"], r["cluster"]) for r in tree.assign(rows, k).collect()}
+        assert len(found) == 4
+        return dict(found)
+
+    assert placed(2) == {0: 0, 1: 0, 2: 1, 3: 1}
+    assert placed(4) == {0: 0, 1: 1, 2: 2, 3: 3}
+    for kind, summary in enumerate(tree.summaries(4)):
+        own = x[kinds == kind]
+        assert summary.rows == len(own)
+        assert summary.mean == pytest.approx(own.mean(axis=0))
+        assert summary.cost == pytest.approx(squares(own))
+
+
+def test_tree_of_few_different_rows(spark):
+    rows = spark.createDataFrame([(1.0,)] * 5 + [(2.0,)] * 3, "x double")
+    tree = fit_tree(rows, ("x",))
+    assert [(s.rows, s.mean.tolist()) for s in tree.summaries(2)] == [(5, [1.0]), (3, [2.0])]
+    assert tree.leaves == 2
+    with pytest.raises(ValueError, match="no rows"):
+        fit_tree(rows.where("false"), ("x",))
+
+
+def test_cluster_tree_splits_one_cluster_at_a_time(spark, small_dir):
+    rows = frame(small_dir, LATEST, ["sample_id", *FEATS])
+    x = rows[FEATS].to_numpy(np.float64)
+    even = np.clip((x - np.sort(x, axis=0)[math.ceil(0.5 * len(x)) - 1]) / ranges(x), -3, 3)
+    got = regions.cluster_tree(spark, small_dir).toPandas()
+    before = {0: len(x)}
+    for k in range(2, 8):
+        now = got[got.clusters == k]
+        assert now.cluster.tolist() == list(range(k))
+        assert now.groupby("parent").rows.sum().to_dict() == before
+        middle = (np.stack(now.means) * now.rows.to_numpy()[:, None]).sum(axis=0) / len(x)
+        assert middle == pytest.approx(even.mean(axis=0), abs=1e-9)
+        between = (now.rows.to_numpy() * ((np.stack(now.means) - middle) ** 2).sum(axis=1)).sum()
+        assert now.cost.sum() + between == pytest.approx(squares(even))
+        before = now.set_index("cluster").rows.to_dict()
