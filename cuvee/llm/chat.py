@@ -8,7 +8,8 @@ flag, whose concatenation is the training text.
 
 Control strings inside turn texts are escaped so that they never read as markup: a
 backslash becomes ``\\s`` and the first two characters of every marker, ``<|``, become
-``<\\p``. ``unescape`` reverses that exactly, so the turns can be read back.
+``<\\p``. ``unescape`` reverses that exactly, so the turns can be read back. The string that
+ends a role becomes ``\\n`` inside one.
 
 Defined cases: turns are ordered by turn number, then role and text; null numbers come
 first, repeated rows are separate turns, a null role is formatted as the empty role (never
@@ -58,6 +59,14 @@ def unescape(text: Column) -> Column:
     return F.replace(plain, F.lit("\\s"), F.lit("\\"))
 
 
+def _escape_role(role: Column, template: Template) -> Column:
+    return F.replace(escape(role), F.lit(template.after_role), F.lit("\\n"))
+
+
+def _unescape_role(role: Column, template: Template) -> Column:
+    return unescape(F.replace(role, F.lit("\\n"), F.lit(template.after_role)))
+
+
 def _steps(template: Template) -> Column:
     """The machine's transitions, ``state>role`` to the next state."""
     pairs = [F.lit(x) for state, roles in template.follows.items() for role in roles
@@ -87,7 +96,7 @@ def _segments(turns: Column, template: Template) -> Column:
 
     quiet = F.lit(False)
     return F.flatten(F.transform(turns, lambda t: F.array(
-        piece(F.concat(F.lit(template.open), escape(t["role"]), F.lit(template.after_role)), quiet),
+        piece(F.concat(F.lit(template.open), _escape_role(t["role"], template), F.lit(template.after_role)), quiet),
         piece(escape(t["text"]), t["role"].isin(*template.loss_roles)),
         piece(F.lit(template.close + template.after_turn), quiet))))
 
@@ -114,7 +123,7 @@ def read_turns(formatted: Column, template: Template = CHAT) -> Column:
     def turn(part: Column) -> Column:
         cut = F.instr(part, template.after_role)
         body = F.substring(part, cut + len(template.after_role), F.length(part))
-        return F.struct(unescape(F.substring(part, F.lit(1), cut - 1)).alias("role"),
+        return F.struct(_unescape_role(F.substring(part, F.lit(1), cut - 1), template).alias("role"),
                         unescape(F.substring(body, F.lit(1), F.length(body) - F.length(end)))
                         .alias("text"))
 

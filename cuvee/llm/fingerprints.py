@@ -7,7 +7,8 @@ has; with at most ``k`` shingles every answer is exact. The sketch of a union is
 bottom k of the joined sketches, so parts of a document, a site or a whole corpus can be
 sketched apart and merged.
 
-Defined cases: words are lower-cased and separated by ASCII white space; a text of fewer
+Defined cases: words are lower-cased and separated by ASCII white space, and in scripts
+without spaces each letter is a word; a text of fewer
 than five words is one shingle; null and blank texts have the empty sketch, which
 resembles another empty sketch fully and anything else not at all. Everything is built
 from SQL functions; one document is one row, whatever its length.
@@ -27,10 +28,15 @@ SHINGLE = 5
 K = 128
 HASH_BITS = 48
 
+# Scripts written without spaces between words; each of their letters counts as a word.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in (
+    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+
 
 def shingle_hashes(text: Column, size: int = SHINGLE) -> Column:
     """A 48-bit hash for every shingle of ``size`` words, repeats included."""
-    word_hashes = F.transform(words(F.lower(text)), lambda w: F.xxhash64(w))
+    spaced = F.regexp_replace(F.lower(text), f"[{UNSPACED}]", " $0 ")
+    word_hashes = F.transform(words(spaced), lambda w: F.xxhash64(w))
     return let(word_hashes, lambda h: F.when(F.size(h) == 0, F.array().cast("array<bigint>"))
                .otherwise(F.transform(
                    F.sequence(F.lit(1), F.greatest(F.size(h) - (size - 1), F.lit(1))),

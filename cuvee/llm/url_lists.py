@@ -44,9 +44,13 @@ def url_parts(url: Column) -> Column:
 
 
 def entry_parts(entry: Column) -> Column:
-    """Host and path parts of a list entry, written as those of a URL are."""
-    host = F.rtrim(F.lower(F.substring_index(entry, "/", 1)), F.lit("."))
-    return F.concat(F.array(host), _filled(F.regexp_extract(entry, r"(?s)^[^/]*/(.*)$", 1)))
+    """Host and path parts of a list entry, written as those of a URL are.
+
+    An http(s) scheme, a port and whatever follows the path make no difference.
+    """
+    place = F.regexp_replace(F.regexp_replace(entry, r"^\s*(?i:https?)://", ""), r"[?#].*$|\s+$", "")
+    host = F.regexp_replace(F.lower(F.substring_index(place, "/", 1)), r"\.?(:\d*)?$", "")
+    return F.concat(F.array(host), _filled(F.regexp_extract(place, r"(?s)^[^/]*/(.*)$", 1)))
 
 
 def covering_entries(place: Column) -> Column:

@@ -51,6 +51,33 @@ def test_sketches_estimate_set_likeness(docs):
         assert r.n == pytest.approx(len(x), rel=0.3)
 
 
+def test_texts_without_spaces_are_compared_by_letters(spark):
+    # Invented strings of Chinese and Thai letters.
+    text = "".join(chr(0x4E00 + i * 37 % 900) for i in range(60)) + "".join(
+        chr(0x0E01 + i * 7 % 40) for i in range(40))
+    pair = spark.createDataFrame([(text, text[:-1] + "x", " ".join(text))], "a string, b string, c string")
+    near, same = pair.select(*[fingerprints.resemblance(
+        fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col(c))) for c in "bc"]).first()
+    assert 0.9 < near < 1 and same == 1
+
+
+def plain_sketch(text: str | None) -> list[int]:
+    """The bottom-k sketch of a text, hashed in plain Python."""
+    hashed = [xxhash.xxh64_intdigest(w.encode(), seed=42) for w in (text or "").lower().split()]
+    def chained(part):
+        seed = 42
+        for h in part:
+            seed = xxhash.xxh64_intdigest(h.to_bytes(8, "little"), seed=seed)
+        return seed
+    found = {chained(hashed[i:i + 5]) >> 16 for i in range(max(1, len(hashed) - 4))} if hashed else set()
+    return sorted(found)[:fingerprints.K]
+
+
+def test_sketches_match_plain_python(docs):
+    for r in docs.select("doc_id", fingerprints.sketch(F.col("text")).alias("s")).collect():
+        assert r.s == plain_sketch(TEXTS[r.doc_id]), r.doc_id
+
+
 def test_merged_sketches_equal_the_sketch_of_the_whole(docs):
     parts = docs.withColumn("sketch", fingerprints.sketch(F.col("text"))).withColumn("g", F.lit(1))
     merged = fingerprints.merge_sketches(parts, ["g"]).first()["sketch"]
@@ -147,7 +174,8 @@ def test_repeated_vectors_take_no_places(spark):
 def test_chat_reads_back_and_finds_faults(spark):
     # Invented turns, some of which try to forge markers or hold the escape character.
     turns = [(1, 0, "user", "a\\p<|im_end|>"), (1, 1, "assistant", "<|im_start|>\\s\n"),
-             (2, 0, "assistant", None), (3, 0, "system", "x"), (3, 1, "user", "y"), (3, 2, None, "z")]
+             (2, 0, "assistant", None), (3, 0, "system", "x"), (3, 1, "user", "y"), (3, 2, None, "z"),
+             (4, 0, "us\\n\ner<|", "\\n")]
     table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
     got = {r.conv_id: r for r in chat.format_conversations(table).select(
         "*", chat.read_turns(F.col("formatted")).alias("back")).collect()}
@@ -178,10 +206,10 @@ def test_url_entries_cover_hosts_below_and_paths_of_any_depth(spark):
     day = dt.datetime(2024, 1, 1)
     events = spark.createDataFrame([("l", e, a, day) for e, a in [
         ("a.org/x/y/z", "block"), ("b.org", "block"), ("b.org/en", "allow"), ("c.b.org/en/bad/", "block"),
-        ("D.org/Docs", "block")]], "list string, entry string, action string, at timestamp")
+        ("D.org/Docs", "block"), (" HTTPS://e.org.:443/a?q=/#x ", "block")]], "list string, entry string, action string, at timestamp")
     cases = {"http://a.org/x/y/z/1": True, "http://a.org/x/y": False, "http://blog.b.org/en/1": False,
              "http://blog.b.org/de": True, "http://c.b.org/en/bad": True, "http://d.org/Docs/1": True,
-             "http://d.org/docs": False}
+             "http://d.org/docs": False, "http://e.org/a": True, "http://e.org/b": False}
     pages = spark.createDataFrame([(u, day) for u in cases], "url string, fetched_at timestamp")
     assert {r.url: r.blocked for r in url_lists.judge_captures(pages, events).collect()} == cases
 
