@@ -28,14 +28,15 @@ SHINGLE = 5
 K = 128
 HASH_BITS = 48
 
-# Scripts written without spaces between words; each of their letters counts as a word.
-UNSPACED = "".join(rf"\p{{Is{script}}}" for script in (
-    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+# Letters of scripts written without spaces between words; each counts as a word. All lie in the
+# first range, which spares other texts the slower look at a letter's script.
+UNSPACED = r"[\x{E00}-\x{3FFFF}&&[" + "".join(rf"\p{{Is{script}}}" for script in (
+    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")) + "]]"
 
 
 def shingle_hashes(text: Column, size: int = SHINGLE) -> Column:
     """A 48-bit hash for every shingle of ``size`` words, repeats included."""
-    spaced = F.regexp_replace(F.lower(text), f"[{UNSPACED}]", " $0 ")
+    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $0 ")
     word_hashes = F.transform(words(spaced), lambda w: F.xxhash64(w))
     return let(word_hashes, lambda h: F.when(F.size(h) == 0, F.array().cast("array<bigint>"))
                .otherwise(F.transform(
