@@ -57,6 +57,13 @@ def test_lloyd_pass_prunes_scan_and_aggregates_map_side(spark, small_dir):
     assert "partial_sum" in text and text.index("partial_sum") > text.index("Exchange")
 
 
+def test_runs_share_a_pass_without_copies_of_the_rows(spark):
+    from cuvee.operators.kmeans import _pass_frame
+
+    points = spark.createDataFrame([(0.0,), (1.0,)], "x double")
+    assert "Generate" not in plan_text(_pass_frame(points, ["x"], [((0.0,), (1.0,)), ((0.5,),)]))
+
+
 def test_latest_loads_are_picked_from_needed_columns_only(spark, small_dir):
     from cuvee import schema as S
 

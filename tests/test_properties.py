@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cuvee import schema as S
 from cuvee.functions.predicates import all_readings
+from cuvee.operators import kmeans
 from cuvee.operators.kmeans import KMeansModel, fit_until_stable, start_model, sweep_until_stable
 from cuvee.operators.quantiles import exact_quantiles, target_rank
 from cuvee.plans import analysis, clustering, curation, exports, features, projection
@@ -115,6 +116,22 @@ def test_shared_sweep_equals_separate_runs(spark):
         assert alone.updates == t.updates and alone.rows == t.rows
 
 
+def test_models_settle_where_plain_updates_do(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "OPEN_ROWS", 300)       # so that several scans are needed
+    x = np.random.default_rng(4).normal(size=(4000, 2))
+    pts = spark.createDataFrame(x.tolist(), "a double, b double").cache()
+    starts = [KMeansModel(("a", "b"), tuple(map(tuple, x[:k].tolist()))) for k in (1, 3, 5)]
+    for start, model in zip(starts, kmeans.settled(pts, starts)):
+        centres, lab = np.array(start.centres), None
+        while True:
+            new = ((x[:, None] - centres[None]) ** 2).sum(-1).argmin(1)
+            if lab is not None and (new == lab).all():
+                break
+            lab = new
+            centres = np.array([x[lab == c].mean(axis=0) for c in range(len(centres))])
+        assert np.allclose(model.centres, centres, rtol=1e-9)
+
+
 def test_pca_laws(spark, sf_dir):
     x = usable_matrix(sf_dir)
     load = {}
