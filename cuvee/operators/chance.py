@@ -19,6 +19,7 @@ from cuvee.operators.kmeans import KMeansModel
 from cuvee.operators.pca import Covariance
 
 TABLES = 20
+ALIKE = 0.002
 BLOCK = 8192
 SEED = 20
 
@@ -30,6 +31,19 @@ def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return near, away[np.arange(len(x)), near] + (x ** 2).sum(axis=1)
 
 
+def expected_logs(spark: SparkSession, like: Covariance, starts: Sequence[KMeansModel]) -> np.ndarray:
+    """Expected logarithm of a chance table's cost from every start.
+
+    The larger the tables, the less their costs differ. Two tables are enough where they agree
+    within ``ALIKE`` from every start; otherwise the mean is taken over ``TABLES``.
+    """
+    with np.errstate(divide="ignore", invalid="ignore"):
+        logs = np.log(chance_costs(spark, like, starts, tables=2))
+        if not (np.abs(logs[0] - logs[1]) < ALIKE).all():
+            logs = np.log(chance_costs(spark, like, starts))
+    return logs.mean(axis=0)
+
+
 def chance_costs(spark: SparkSession, like: Covariance, starts: Sequence[KMeansModel],
                  tables: int = TABLES, max_updates: int = 20) -> np.ndarray:
     """Final cost of every chance table (rows) from every start (columns)."""
@@ -63,19 +77,23 @@ def chance_costs(spark: SparkSession, like: Covariance, starts: Sequence[KMeansM
         return run
 
     schema = "of bigint, run bigint, cluster bigint, " + ", ".join(f"{c} double" for c in names[3:])
+    sizes: dict[tuple[int, int], list[float]] = {}
     for update in range(max_updates + 1):
         found = (ids.mapInArrow(assigned(now, before), schema).groupBy(*names[:3])
                  .agg(*[F.sum(c).alias(c) for c in names[3:]]).orderBy(*names[:3]).collect())
-        moving, last = {}, now
+        moving, last, alike = {}, now, set()
         for key, centres in now.items():
             sums = np.array([r[3:] for r in found if (r["of"], r["run"]) == key])
             if not sums[:, 2].any() or update == max_updates:
                 costs[key] = sums[:, 1].sum()
                 continue
+            if sizes.get(key) == sums[:, 0].tolist():
+                alike.add(key)      # only then can all rows have stayed: the next pass compares them
+            sizes[key] = sums[:, 0].tolist()
             some = sums[:, 0] > 0
             moving[key] = centres.copy()
             moving[key][some] = sums[some, 3:] / sums[some, :1]
-        now, before = moving, {key: last[key] for key in moving}
+        now, before = moving, {key: last[key] for key in alike}
         if not now:
             break
     return costs

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuvee import schema as S
 from cuvee.operators import evaluation
-from cuvee.operators.chance import chance_costs
+from cuvee.operators.chance import expected_logs
 from cuvee.operators.core import fit_core
 from cuvee.operators.curation import latest_per_key
 from cuvee.operators.kmeans import fit_fixed_start, persisted, start_model, sweep_until_stable
@@ -86,8 +86,8 @@ def cluster_count_against_chance(spark: SparkSession, folder: str) -> DataFrame:
         costs = [sum(fit.cost) for fit in sweep_until_stable(rows, starts)]
         spread = covariance(rows, S.SELECTED)
     with np.errstate(divide="ignore", invalid="ignore"):
-        by_chance = np.log(chance_costs(spark, spread, starts)).mean(axis=0)
-        gaps = [float(g) if np.isfinite(g) else None for g in by_chance - np.log(costs)]
+        gaps = [float(g) if np.isfinite(g) else None
+                for g in expected_logs(spark, spread, starts) - np.log(costs)]
     best = max((g for g in gaps if g is not None), default=None)
     chosen = gaps.index(best) if best is not None else None
     return spark.createDataFrame(

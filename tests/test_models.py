@@ -161,3 +161,18 @@ def test_rolling_ranges_come_from_day_summaries(spark, small_dir, tmp_path):
     assert len(year) == len(FEATS)
     assert all(r["rows"] == len(part) and close(r["median"], 0.5, np.sort(part[r["feature"]].to_numpy(float)))
                for r in year)
+
+
+def test_chance_tables_that_agree_are_not_drawn_again(monkeypatch):
+    from cuvee.operators import chance
+
+    for differ, want in ((0.001, [2]), (0.1, [2, chance.TABLES])):
+        drawn = []
+
+        def costs(spark, like, starts, tables=chance.TABLES, differ=differ, drawn=drawn):
+            drawn.append(tables)
+            return np.exp(np.arange(tables)[:, None] % 2 * differ + np.zeros((1, 3)))
+
+        monkeypatch.setattr(chance, "chance_costs", costs)
+        assert chance.expected_logs(None, None, []) == pytest.approx([differ / 2] * 3)
+        assert drawn == want
