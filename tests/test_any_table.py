@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuvee import schema as S
-from cuvee.operators.kmeans import assignment_stats, fit_mllib
+from cuvee.operators.kmeans import assignment_stats, fit_mllib, fit_mllib_by_k
 from cuvee.plans import analysis, curation, projection
 from cuvee.plans.common import usable
 from cuvee.sources import tables
@@ -90,6 +90,14 @@ def test_clusters_settle_whatever_the_first_limit(spark, small_dir):
         assert centre == pytest.approx(mean, rel=1e-9)
 
 
+def test_models_of_several_sizes_settle_together(spark, small_dir):
+    points = usable(tables.wine_samples(spark, small_dir)).select(*S.SELECTED).cache()
+    for k, model in zip((2, 5), fit_mllib_by_k(points, S.SELECTED, (2, 5))):
+        alone = fit_mllib(points, S.SELECTED, k)
+        for centre, other in zip(model.centres, alone.centres, strict=True):
+            assert centre == pytest.approx(other, rel=1e-9)
+
+
 def test_valid_and_invalid_samples_add_up(spark, odd_dir, tmp_path):
     samples = tables.wine_samples(spark, odd_dir)
     valid, invalid = curation.separate_invalid(samples, str(tmp_path))
