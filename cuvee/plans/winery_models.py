@@ -78,7 +78,8 @@ def _month_rule(start: KMeansModel) -> Callable[[DataFrame, DataFrame, Centres],
     point = "all int not null, " + ", ".join(f"p{c}_{i} double not null" for c in range(k) for i in range(d))
 
     def step(loads: DataFrame, known: DataFrame, common: Centres) -> DataFrame:
-        models = known.select(F.col("winery_code").alias("_winery"), *_names(k, d, "t"))
+        # The models grow with the number of wineries, so they are not broadcast.
+        models = known.select(F.col("winery_code").alias("_winery"), *_names(k, d, "t")).hint("merge")
         row = loads.sparkSession.createDataFrame([(0, *[v for centre in common for v in centre])], point)
         joined = (loads.withColumn("all", F.explode(F.array(F.lit(0)))).join(F.broadcast(row), "all")
                   .join(models, same, "left"))
