@@ -84,3 +84,31 @@ def test_grade_export_writes_few_files_for_each_grade(spark, small_dir, tmp_path
     curation.write_by_grade(samples, str(tmp_path / "out"))
     for grade in (tmp_path / "out").glob("quality=*"):
         assert len(list(grade.glob("*.parquet"))) == 1
+
+
+def test_winery_models_are_not_broadcast(spark):
+    from cuvee.operators.kmeans import KMeansModel
+    from cuvee.plans.winery_models import _month_rule, _schema
+
+    start = KMeansModel(("x",), ((0.0,), (1.0,)))
+    loads = spark.createDataFrame([("A", 1.0)], "winery_code string, x0 double")
+    text = plan_text(_month_rule(start)(loads, spark.createDataFrame([], _schema(2, 1)), start.centres))
+    assert text.count("SortMergeJoin") == 2
+
+
+def test_charts_are_made_without_copies_or_sorts_of_rows(spark, small_dir):
+    from cuvee import schema as S
+    from cuvee.operators.kmeans import start_model
+    from cuvee.sources import tables
+
+    start = start_model(tables.start_centres(spark, small_dir), "raw7_k3", S.SELECTED)
+    chart, = projection.chart_points(tables.wine_samples(spark, small_dir), [start])
+    assert "Generate" not in plan_text(chart) and "Sort" not in plan_text(chart)
+
+
+def test_spark_ml_is_given_small_partitions(spark, monkeypatch):
+    from cuvee.operators import kmeans
+
+    monkeypatch.setattr(kmeans, "PART_ROWS", 10)
+    points = spark.createDataFrame([(float(i),) for i in range(95)], "x double").coalesce(2)
+    assert kmeans.dealt_out(points).rdd.getNumPartitions() == 10
