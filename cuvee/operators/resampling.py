@@ -42,15 +42,18 @@ def draws(keys: np.ndarray, replicates: int, table: np.ndarray) -> np.ndarray:
     return table[z.view(np.uint16)[:, :replicates]]
 
 
-def _pass(rows: DataFrame, features: int, centres: np.ndarray, cells: bool) -> np.ndarray:
+def _pass(rows: DataFrame, features: int, centres: np.ndarray, cells: bool = False,
+          whole: bool = False) -> np.ndarray:
     """Weighted sums of all replicates under their own centres, in one pass.
 
-    For each replicate: rows and coordinate sums of cluster 0, then of all rows; or, with
-    ``cells``, the rows of each threshold cell.
+    For each replicate: rows and coordinate sums of cluster 0 and, with ``whole``, of all rows;
+    or, with ``cells``, the rows of each threshold cell.
     """
     replicates = len(centres)
     rule = 2 * (centres[:, 1] - centres[:, 0])
     limit = (centres[:, 1] ** 2 - centres[:, 0] ** 2).sum(axis=1)
+    if (centres == centres[0]).all():
+        rule, limit = rule[:1], limit[:1]       # one rule for all replicates
     table = _poisson_table()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,14 +72,14 @@ def _pass(rows: DataFrame, features: int, centres: np.ndarray, cells: bool) -> n
                                             inside[:, 1], every[:, 1] - inside[:, 1]])
                 else:
                     x = np.column_stack([np.ones(len(x)), x])
-                    sums = np.column_stack([first.T @ x, weights.T @ x])
+                    sums = np.column_stack([first.T @ x, weights.T @ x]) if whole else first.T @ x
                 total = total + sums
         if not np.isscalar(total):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(replicates, dtype=np.int32)), *map(pa.array, total.T.copy())],
                 ["replicate", *[f"s{i}" for i in range(total.shape[1])]])
 
-    width = len(CELLS) if cells else 2 * (features + 1)
+    width = len(CELLS) if cells else (1 + whole) * (features + 1)
     names = [f"s{i}" for i in range(width)]
     found = (rows.mapInArrow(run, "replicate int, " + ", ".join(f"{n} double" for n in names))
              .groupBy("replicate").agg(*[F.sum(n).alias(n) for n in names]).collect())
@@ -104,9 +107,12 @@ def resampled_cells(rows: DataFrame, start: KMeansModel, key: str, grade: str, t
                            for i, (x, m) in enumerate(zip(widened(features), middle))])
     d = len(features)
     centres = np.repeat((np.array(start.centres) - middle)[None], replicates, axis=0)
-    for _ in range(updates):
-        sums = _pass(points, d, centres, cells=False)
-        first, every = sums[:, :d + 1], sums[:, d + 1:]
+    every = np.zeros((replicates, d + 1))       # the same in each update, so added up once
+    for update in range(updates):
+        sums = _pass(points, d, centres, whole=update == 0)
+        first = sums[:, :d + 1]
+        if update == 0:
+            every = sums[:, d + 1:]
         for c, part in enumerate((first, every - first)):
             some = part[:, 0] > 0.5
             centres[some, c] = part[some, 1:] / part[some, :1]

@@ -112,3 +112,10 @@ def test_ranges_of_few_or_no_rows(spark):
     assert (counts[:, 1:] == 0).all() and counts[:, 0].max() > 0
     none = resampling.resampled_cells(rows.where("false"), start, "id", "quality", replicates=10)
     assert resampling.share_ranges(none) == [(None, None)] * 4
+
+
+def test_totals_of_all_rows_are_added_up_once(spark):
+    rows = spark.createDataFrame([(1, 0, 1.0), (2, 1, 9.0)], "key bigint, side int, x0 double")
+    centres = np.repeat(np.array([[[0.0], [10.0]]]), 5, axis=0)
+    whole = resampling._pass(rows, 1, centres, whole=True)
+    assert whole.shape == (5, 4) and (resampling._pass(rows, 1, centres) == whole[:, :2]).all()
