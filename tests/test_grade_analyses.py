@@ -107,6 +107,24 @@ def test_nearest_rows_equal_all_pairs(spark, monkeypatch):
     assert nearest_rows(table(q[:2]), table(x[:0]), ["a", "b", "c"], 5).count() == 0
 
 
+def test_a_search_leaves_out_most_of_the_rows(monkeypatch):
+    from cuvee.operators import similar
+
+    compared = []
+    exact = similar._exact
+    monkeypatch.setattr(similar, "_exact", lambda q, x: compared.append(x.size // 3) or exact(q, x))
+    rng = np.random.default_rng(8)
+    x, q = rng.normal(size=(40_000, 3)), rng.normal(size=(500, 3))
+    x[7] = np.inf                                       # made-up faulty readings
+    x[8], q[0] = 1e30, [40.0, 0.0, 0.0]
+    found, d2 = similar.nearest_in_box(q, np.full(500, np.inf), np.arange(40_000), x, 5)
+    assert sum(compared) < 500 * 100
+    boxes = similar.fit_boxes(x[9:], 10)
+    assert len(boxes.within(q, d2[:, 4])[0]) < 500 * 30
+    for p, ids in zip(q, found):
+        assert ids.tolist() == np.argsort(((p - x) ** 2).sum(axis=1))[:5].tolist()
+
+
 def test_measurement_dropout(spark, small_dir):
     feats = list(S.MEASUREMENTS)
     df = frame(small_dir, "SELECT * FROM '{t}/wine_samples.parquet'", feats)
