@@ -108,6 +108,34 @@ def test_an_outlier_does_not_tilt_the_core(spark):
     assert abs(fit_core(rows, ["a", "b"]).components(1).loadings[0, 0]) > 0.98
 
 
+@pytest.mark.parametrize("edge_rows", [0, 40, 100_000])
+def test_the_core_settles_in_few_scans(spark, monkeypatch, edge_rows):
+    from cuvee.operators import core
+
+    scans = []
+    scan = core._scan
+    monkeypatch.setattr(core, "_scan", lambda *a: scans.append(1) or scan(*a))
+    monkeypatch.setattr(core, "EDGE_ROWS", edge_rows)
+    draw = np.random.default_rng(4)
+    x = np.column_stack([draw.standard_t(3, size=(600, 2)).round(1), np.full(600, 0.1)])
+    x[:200] = x[0]                              # many equal rows
+    held = np.ones(600, bool)
+    while True:
+        m, s = x[held, :2].mean(axis=0), np.cov(x[held, :2].T)
+        away = np.einsum("ij,jk,ik->i", x[:, :2] - m, np.linalg.inv(s), x[:, :2] - m).round(12)
+        new = away <= np.sort(away)[449]
+        if (new == held).all():
+            break
+        held = new
+    rows = spark.createDataFrame(x.tolist(), "a double, b double, c double").cache()
+    found = fit_core(rows, ["a", "b", "c"])
+    assert found.spread.rows == held.sum() == rows.where(found.holds()).count()
+    assert found.spread.matrix[:2, :2] == pytest.approx(s) and not found.spread.matrix[2].any()
+    assert edge_rows < 100_000 or len(scans) == 1
+    flat = fit_core(rows.where("a is null or true").selectExpr("1D AS a", "2D AS b"), ["a", "b"])
+    assert flat.spread.rows == 600 and flat.limit == 0
+
+
 def test_gaps_to_chance_match_a_plain_simulation(spark, small_dir):
     x = frame(small_dir, "SELECT * FROM '{t}/wine_samples.parquet'", FEATS)[FEATS].to_numpy(np.float64)
     sets = tables.start_centres(spark, small_dir)
