@@ -112,3 +112,12 @@ def test_spark_ml_is_given_small_partitions(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "PART_ROWS", 10)
     points = spark.createDataFrame([(float(i),) for i in range(95)], "x double").coalesce(2)
     assert kmeans.dealt_out(points).rdd.getNumPartitions() == 10
+
+
+def test_spark_ml_is_given_small_partitions_of_uneven_files(spark, monkeypatch):
+    from cuvee.operators import kmeans
+
+    monkeypatch.setattr(kmeans, "PART_ROWS", 100)
+    large = spark.range(400).coalesce(1)
+    points = large.union(spark.range(8).repartition(8)).selectExpr("double(id) AS x")
+    assert max(len(part) for part in kmeans.dealt_out(points).rdd.glom().collect()) <= 100
