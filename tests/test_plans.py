@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cuvee.plans import clustering, curation, exports, features, groups, profile, projection
 
@@ -121,3 +122,16 @@ def test_spark_ml_is_given_small_partitions_of_uneven_files(spark, monkeypatch):
     large = spark.range(400).coalesce(1)
     points = large.union(spark.range(8).repartition(8)).selectExpr("double(id) AS x")
     assert max(len(part) for part in kmeans.dealt_out(points).rdd.glom().collect()) <= 100
+
+
+@pytest.mark.parametrize("scaling", ["none", "range"])
+def test_analysis_caches_its_rows_in_small_partitions(spark, small_dir, monkeypatch, scaling):
+    from cuvee.operators import kmeans
+    from cuvee.plans.analysis import Settings, analyse
+    from cuvee.sources import tables
+
+    monkeypatch.setattr(kmeans, "PART_ROWS", 500)
+    result = analyse(tables.wine_samples(spark, small_dir).coalesce(1), Settings(scaling=scaling))
+    sizes = [r["count"] for r in result.rows.groupBy(F.spark_partition_id()).count().collect()]
+    result.close()
+    assert len(sizes) > 1 and max(sizes) <= 550
