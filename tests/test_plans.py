@@ -135,3 +135,13 @@ def test_analysis_caches_its_rows_in_small_partitions(spark, small_dir, monkeypa
     sizes = [r["count"] for r in result.rows.groupBy(F.spark_partition_id()).count().collect()]
     result.close()
     assert len(sizes) > 1 and max(sizes) <= 550
+
+
+def test_rows_are_dealt_out_once(spark, monkeypatch):
+    from cuvee.operators import kmeans
+
+    monkeypatch.setattr(kmeans, "PART_ROWS", 100)
+    points = spark.range(0, 700, 1, 3).selectExpr("double(id) AS x")
+    dealt = kmeans.dealt_out(points)
+    assert max(len(part) for part in dealt.rdd.glom().collect()) > 100     # by a row or two
+    assert kmeans.dealt_out(dealt) is dealt
