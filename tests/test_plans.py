@@ -46,6 +46,7 @@ def test_lloyd_pass_prunes_scan_and_aggregates_map_side(spark, small_dir):
 
     start = start_model(tables.start_centres(spark, small_dir), "raw7_k2", S.SELECTED)
     points = usable(tables.wine_samples(spark, small_dir)).select(*S.SELECTED)
+    spark.catalog.clearCache()       # samples cached by another test would hide the scan
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")   # show the whole ReadSchema
     try:
         text = plan_text(_pass_frame(points, S.SELECTED, [start.centres]))
